@@ -116,9 +116,16 @@ def best_wide(wide: DataFrame, scenarios: list[Scenario]) -> DataFrame:
     return w.select("customer_id", "history", "p", likeliest.alias("best_p_t"), best.alias("best"))
 
 
-_LABELS = F.array(*[F.lit(x) for x in TREATMENT_LABELS])
-_OFFERS = F.array(*[F.lit(o) for o, _ in TREATMENTS])
-_CHANNELS = F.array(*[F.lit(c) for _, c in TREATMENTS])
+def _labels() -> Column:
+    return F.array(*[F.lit(x) for x in TREATMENT_LABELS])
+
+
+def _offers() -> Column:
+    return F.array(*[F.lit(o) for o, _ in TREATMENTS])
+
+
+def _channels() -> Column:
+    return F.array(*[F.lit(c) for _, c in TREATMENTS])
 
 
 def best_treatment(wide: DataFrame, scenarios: list[Scenario]) -> DataFrame:
@@ -128,10 +135,10 @@ def best_treatment(wide: DataFrame, scenarios: list[Scenario]) -> DataFrame:
     long = bw.select("customer_id", "p", "best_p_t", F.explode("best").alias("b"))
     return long.select(
         "b.scenario_set", "b.scenario", "customer_id",
-        F.element_at(_OFFERS, F.col("b.t") + 1).alias("recommend_offer"),
-        F.element_at(_CHANNELS, F.col("b.t") + 1).alias("recommend_channel"),
+        F.element_at(_offers(), F.col("b.t") + 1).alias("recommend_offer"),
+        F.element_at(_channels(), F.col("b.t") + 1).alias("recommend_channel"),
         F.col("b.expected_profit").alias("expected_profit"), F.col("b.p_conv").alias("p_conv"),
-        F.element_at(_LABELS, F.col("best_p_t") + 1).alias("best_p_treatment"),
+        F.element_at(_labels(), F.col("best_p_t") + 1).alias("best_p_treatment"),
         F.element_at("p", F.col("best_p_t") + 1).alias("best_p"))
 
 
@@ -321,7 +328,7 @@ def reprice_scenarios(stored_low_cost: DataFrame, scenarios: list[Scenario],
     tot = Window.partitionBy("scenario")
     counts = counts.withColumn("_r", F.row_number().over(top)).withColumn("_tot", F.sum("n").over(tot))
     best = counts.filter(F.col("_r") == 1).select(
-        "scenario", F.element_at(_LABELS, F.col("t") + 1).alias("top_treatment"),
+        "scenario", F.element_at(_labels(), F.col("t") + 1).alias("top_treatment"),
         (F.col("n") / F.col("_tot")).alias("top_share"))
     a, b = extremes
     if a in names and b in names:

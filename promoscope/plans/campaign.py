@@ -176,3 +176,150 @@ def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.residual_diagnostics(clean_customers(spark, data_dir))
+
+
+# ------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered as views) for the jobs above.
+# ------------------------------------------------------------------------------------------
+
+_CLEAN = "WITH " + campaign.CLEAN_CUSTOMERS_SQL
+
+JOINT_TREATMENT_SQL = _CLEAN + """
+SELECT customer_id, offer || ' | ' || channel AS treatment, offer AS offer_part, channel AS channel_part FROM clean
+"""
+
+ORDINAL_ENCODE_SQL = """
+SELECT customer_id,
+       CAST(CASE trim(zip_code) WHEN 'Urban' THEN 0 WHEN 'Surburban' THEN 1 WHEN 'Suburban' THEN 1
+            WHEN 'Rural' THEN 2 ELSE 1 END AS BIGINT) AS zip_ordinal
+FROM (SELECT DISTINCT ON (customer_id) * FROM campaign_customers)
+"""
+
+RATE_BY_DIMENSION_SQL = _CLEAN + """,
+long AS (
+  SELECT 'zip_code' AS dimension, zip_code AS level, conversion FROM clean
+  UNION ALL SELECT 'channel', channel, conversion FROM clean
+  UNION ALL SELECT 'offer', offer, conversion FROM clean
+  UNION ALL SELECT 'used_discount', CAST(used_discount AS VARCHAR), conversion FROM clean
+  UNION ALL SELECT 'used_bogo', CAST(used_bogo AS VARCHAR), conversion FROM clean
+  UNION ALL SELECT 'is_referral', CAST(is_referral AS VARCHAR), conversion FROM clean)
+SELECT dimension, level, count(*) AS n, avg(conversion) AS rate FROM long
+WHERE level IS NOT NULL GROUP BY dimension, level
+"""
+
+RATE_PIVOT_SQL = _CLEAN + """
+SELECT offer,
+  count(*) FILTER (WHERE channel = 'Multichannel') AS n_multichannel,
+  count(*) FILTER (WHERE channel = 'Phone') AS n_phone,
+  count(*) FILTER (WHERE channel = 'Web') AS n_web,
+  avg(conversion) FILTER (WHERE channel = 'Multichannel') AS rate_multichannel,
+  avg(conversion) FILTER (WHERE channel = 'Phone') AS rate_phone,
+  avg(conversion) FILTER (WHERE channel = 'Web') AS rate_web
+FROM clean GROUP BY offer
+"""
+
+COMPOSITION_SHARE_SQL = _CLEAN + """,
+long AS (
+  SELECT 'offer' AS dimension, offer AS level, conversion FROM clean
+  UNION ALL SELECT 'channel', channel, conversion FROM clean
+  UNION ALL SELECT 'zip_code', zip_code, conversion FROM clean),
+g AS (SELECT dimension, level, count(*) AS n, count(*) FILTER (WHERE conversion = 1) AS n_conv
+      FROM long WHERE level IS NOT NULL GROUP BY dimension, level)
+SELECT dimension, level, n / sum(n) OVER (PARTITION BY dimension) AS share_all,
+       CASE WHEN sum(n_conv) OVER (PARTITION BY dimension) = 0 THEN NULL
+            ELSE n_conv / sum(n_conv) OVER (PARTITION BY dimension) END AS share_converters
+FROM g
+"""
+
+CROSSTAB_SQL = _CLEAN + """,
+grid AS (SELECT o AS offer, z AS zip_code
+         FROM (VALUES ('Buy One Get One'), ('Discount'), ('No Offer')) a(o),
+              (VALUES ('Rural'), ('Surburban'), ('Urban')) b(z))
+SELECT g.offer, g.zip_code, count(c.customer_id) AS n
+FROM grid g LEFT JOIN clean c ON c.offer = g.offer AND c.zip_code = g.zip_code
+GROUP BY g.offer, g.zip_code
+"""
+
+MARGIN_BRIDGE_SQL = _CLEAN + """,
+g AS (SELECT offer, count(*) AS n, avg(conversion) AS cvr, avg(history) AS mean_history FROM clean GROUP BY offer)
+SELECT offer, m AS margin, n, cvr, mean_history, mean_history * m AS profit_per_converter
+FROM g, (VALUES (0.15::DOUBLE), (0.30::DOUBLE), (0.45::DOUBLE)) t(m)
+"""
+
+UNIT_ECONOMICS_SQL = _CLEAN + """,
+e AS (
+  SELECT customer_id,
+         CASE WHEN conversion = 1 THEN history / 12.0 ELSE 0.0 END AS revenue,
+         CASE channel WHEN 'Web' THEN 5.0 WHEN 'Phone' THEN 92.0 ELSE 29.0 END + 0.006 * history AS contact_cost,
+         CASE offer WHEN 'Discount' THEN 0.25 WHEN 'Buy One Get One' THEN 0.38 ELSE 0.0 END AS share
+  FROM clean WHERE history IS NOT NULL)
+SELECT customer_id, revenue, 0.68 * revenue AS cogs, revenue - 0.68 * revenue AS gross_pre,
+       revenue * share AS promo_cost, contact_cost,
+       (revenue - 0.68 * revenue) - revenue * share - contact_cost AS gross_after
+FROM e
+"""
+
+ECONOMICS_BY_OFFER_SQL = ("WITH u AS (" + UNIT_ECONOMICS_SQL.strip() + """)
+SELECT c.offer, count(*) AS n, avg(revenue) AS mean_revenue, avg(cogs) AS mean_cogs, avg(promo_cost) AS mean_promo,
+       avg(contact_cost) AS mean_contact, avg(gross_after) AS mean_net, median(gross_after) AS median_net,
+       min(gross_after) AS min_net, max(gross_after) AS max_net
+FROM u JOIN (""" + _CLEAN + " SELECT customer_id, offer FROM clean) c USING (customer_id) GROUP BY c.offer")
+
+HISTOGRAM_SQL = _CLEAN + """,
+v AS (SELECT history FROM clean WHERE history IS NOT NULL),
+mm AS (SELECT min(history) AS lo, max(history) AS hi, (max(history) - min(history)) / 50 AS w FROM v),
+b AS (SELECT LEAST(CAST(floor((history - lo) / w) AS INTEGER) + 1, 50) AS bin FROM v, mm WHERE w > 0),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51))
+SELECT bins.bin, lo + (bins.bin - 1) * w AS lo,
+       CASE WHEN bins.bin = 50 THEN hi ELSE lo + bins.bin * w END AS hi,
+       (SELECT count(*) FROM b WHERE b.bin = bins.bin) AS n
+FROM bins, mm WHERE w > 0
+"""
+
+RATE_BY_BIN_SQL = _CLEAN + """,
+imp AS (SELECT customer_id, count(DISTINCT event_id) AS impressions FROM contact_events
+        WHERE event_type = 'impression' AND customer_id IS NOT NULL GROUP BY customer_id),
+j AS (SELECT c.conversion, coalesce(i.impressions, 0) AS k FROM clean c LEFT JOIN imp i USING (customer_id)),
+bins AS (SELECT * FROM (VALUES ('0-1', 0, 1), ('1-2', 1, 2), ('2-3', 2, 3), ('3-5', 3, 5), ('5-100', 5, 100))
+         t(bin, lo, hi))
+SELECT bins.bin, CAST(bins.lo AS BIGINT) AS lo, CAST(bins.hi AS BIGINT) AS hi,
+       count(j.conversion) AS n, avg(j.conversion) AS rate
+FROM bins LEFT JOIN j ON j.k > bins.lo AND j.k <= bins.hi
+GROUP BY bins.bin, bins.lo, bins.hi
+"""
+
+DAILY_ITEM_DEMAND_SQL = """
+SELECT item_id, sale_date, CAST(sum(units) AS BIGINT) AS units, count(DISTINCT store_code) AS stores
+FROM (SELECT DISTINCT * FROM item_demand) GROUP BY item_id, sale_date
+"""
+
+CORRELATION_MATRIX_SQL = _CLEAN + """,
+vars AS (SELECT * FROM (VALUES ('recency'), ('history'), ('used_discount'), ('used_bogo'), ('is_referral'),
+                               ('conversion')) t(name)),
+long AS (
+  SELECT customer_id, 'recency' AS name, CAST(recency AS DOUBLE) AS v FROM clean
+  UNION ALL SELECT customer_id, 'history', history FROM clean
+  UNION ALL SELECT customer_id, 'used_discount', CAST(used_discount AS DOUBLE) FROM clean
+  UNION ALL SELECT customer_id, 'used_bogo', CAST(used_bogo AS DOUBLE) FROM clean
+  UNION ALL SELECT customer_id, 'is_referral', CAST(is_referral AS DOUBLE) FROM clean
+  UNION ALL SELECT customer_id, 'conversion', CAST(conversion AS DOUBLE) FROM clean),
+pairs AS (
+  SELECT x.name AS a, y.name AS b, corr(x.v, y.v) AS r,
+         stddev_pop(x.v) AS sx, stddev_pop(y.v) AS sy
+  FROM long x JOIN long y USING (customer_id)
+  WHERE x.v IS NOT NULL AND y.v IS NOT NULL GROUP BY x.name, y.name)
+SELECT a, b, CASE WHEN sx = 0 OR sy = 0 OR isnan(r) THEN NULL ELSE r END AS r FROM pairs
+"""
+
+BOX_STATS_SQL = _CLEAN + """,
+v AS (SELECT conversion, history FROM clean WHERE history IS NOT NULL),
+q AS (SELECT conversion, count(*) AS n, quantile_cont(history, 0.25) AS q1, quantile_cont(history, 0.5) AS median,
+             quantile_cont(history, 0.75) AS q3 FROM v GROUP BY conversion),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.conversion, f.n, f.q1, f.median, f.q3,
+       min(v.history) FILTER (WHERE v.history >= f.lo) AS whisker_low,
+       max(v.history) FILTER (WHERE v.history <= f.hi) AS whisker_high,
+       count(*) FILTER (WHERE v.history < f.lo OR v.history > f.hi) AS n_outliers
+FROM f JOIN v USING (conversion)
+GROUP BY f.conversion, f.n, f.q1, f.median, f.q3
+"""

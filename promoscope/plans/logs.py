@@ -157,3 +157,64 @@ def launch_gate(spark: SparkSession, data_dir: str, min_share_positive: float =
     metrics = share.join(brier.select("model_version", "brier"), "model_version", "full_outer") \
                    .join(ess, "model_version", "full_outer")
     return monitoring.launch_gate(metrics, min_share_positive, max_brier, min_ess)
+
+
+# ------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered as views) for the jobs above.
+# ------------------------------------------------------------------------------------------
+
+_LABELLED = """
+WITH s AS (
+  SELECT score_id, model_version, score, conversion FROM score_log
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND score IS NOT NULL AND conversion IS NOT NULL)
+"""
+
+BRIER_SCORE_SQL = _LABELLED + """
+SELECT model_version, count(*) AS n, avg((score - conversion) * (score - conversion)) AS brier
+FROM s GROUP BY model_version
+"""
+
+ROC_AUC_SQL = _LABELLED + """,
+g AS (SELECT model_version, score, sum(conversion) AS pos, sum(1 - conversion) AS neg
+      FROM s GROUP BY model_version, score),
+r AS (SELECT *, sum(neg) OVER (PARTITION BY model_version ORDER BY score
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below,
+             sum(pos) OVER (PARTITION BY model_version) AS P, sum(neg) OVER (PARTITION BY model_version) AS N
+      FROM g)
+SELECT model_version, CAST(max(P) + max(N) AS BIGINT) AS n, CAST(max(P) AS BIGINT) AS n_pos,
+       CASE WHEN max(P) > 0 AND max(N) > 0
+            THEN sum(pos * (coalesce(below, 0) + neg / 2.0)) / (max(P) * max(N)) END AS auc
+FROM r GROUP BY model_version
+"""
+
+AVERAGE_PRECISION_SQL = _LABELLED + """,
+g AS (SELECT model_version, score, sum(conversion) AS pos, sum(1 - conversion) AS neg
+      FROM s GROUP BY model_version, score),
+r AS (SELECT *, sum(pos) OVER w AS cp, sum(neg) OVER w AS cn, sum(pos) OVER (PARTITION BY model_version) AS P
+      FROM g WINDOW w AS (PARTITION BY model_version ORDER BY score DESC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT model_version, CASE WHEN max(P) > 0 THEN sum(pos * cp / (cp + cn)) / max(P) END AS ap
+FROM r GROUP BY model_version
+"""
+
+TOPK_RATE_SQL = _LABELLED + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY score DESC, score_id) AS rk,
+             count(*) OVER (PARTITION BY model_version) AS n FROM s),
+k AS (SELECT * FROM (VALUES (5, 0.05), (10, 0.10), (20, 0.20), (30, 0.30)) t(k_pct, k))
+SELECT model_version, CAST(k_pct AS INTEGER) AS k_pct,
+       CAST(greatest(1, round_even(n * k, 0)) AS BIGINT) AS m,
+       avg(conversion) FILTER (WHERE rk <= greatest(1, round_even(n * k, 0))) AS rate
+FROM r, k GROUP BY model_version, k_pct, k, n
+"""
+
+OVERLAP_DIAGNOSTICS_SQL = """
+WITH s AS (
+  SELECT offer || ' | ' || channel AS treatment, propensity,
+         1.0 / greatest(0.01, least(1.0, propensity)) AS w
+  FROM score_log WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND propensity IS NOT NULL)
+SELECT treatment, count(*) AS n, sum(w) * sum(w) / greatest(sum(w * w), 1e-12) AS ess,
+       avg(CASE WHEN propensity < 0.01 THEN 1.0 ELSE 0.0 END) AS share_below_floor,
+       avg(propensity) AS mean_propensity
+FROM s GROUP BY treatment
+"""

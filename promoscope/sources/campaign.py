@@ -139,3 +139,69 @@ def category_domains(raw: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -
     for c in columns:
         canon = F.when(F.col("column_name") == c, canonical("raw_value", c)).otherwise(canon)
     return counted.select("column_name", "raw_value", canon.alias("canonical"), "n")
+
+
+# The clean customer table in DuckDB SQL, for reference queries written over the raw
+# tables: one row per customer, canonical labels, rejected rows left out.
+CLEAN_CUSTOMERS_SQL = """
+raw AS (SELECT DISTINCT ON (customer_id) * FROM campaign_customers),
+canon AS (
+  SELECT customer_id, recency,
+         CASE WHEN isnan(history) THEN NULL ELSE history END AS history,
+         used_discount, used_bogo,
+         CASE lower(trim(zip_code)) WHEN 'urban' THEN 'Urban' WHEN 'surburban' THEN 'Surburban'
+              WHEN 'suburban' THEN 'Surburban' WHEN 'rural' THEN 'Rural' END AS zip_code,
+         is_referral,
+         CASE lower(trim(channel)) WHEN 'web' THEN 'Web' WHEN 'phone' THEN 'Phone'
+              WHEN 'multichannel' THEN 'Multichannel' WHEN 'multi-channel' THEN 'Multichannel' END AS channel,
+         CASE lower(trim(offer)) WHEN 'buy one get one' THEN 'Buy One Get One' WHEN 'bogo' THEN 'Buy One Get One'
+              WHEN 'discount' THEN 'Discount' WHEN 'no offer' THEN 'No Offer' END AS offer,
+         conversion
+  FROM raw),
+clean AS (
+  SELECT * FROM canon
+  WHERE offer IS NOT NULL AND channel IS NOT NULL AND conversion IN (0, 1)
+    AND coalesce(used_discount IN (0, 1), true) AND coalesce(used_bogo IN (0, 1), true)
+    AND coalesce(is_referral IN (0, 1), true))
+"""
+
+LOAD_CAMPAIGN_SQL = "WITH " + CLEAN_CUSTOMERS_SQL + """
+SELECT customer_id, recency, history, used_discount, used_bogo, zip_code, is_referral, channel, offer, conversion
+FROM clean
+"""
+
+QUALITY_PROFILE_SQL = """
+WITH t AS (SELECT * FROM campaign_customers),
+n AS (SELECT count(*) AS n_rows, avg(conversion) AS rate FROM t)
+SELECT c.column_name, c.data_type, n.n_rows, c.n_null, n.rate AS conversion_rate
+FROM (
+  SELECT 'customer_id' AS column_name, 'bigint' AS data_type, count(*) FILTER (WHERE customer_id IS NULL) AS n_null FROM t
+  UNION ALL SELECT 'recency', 'bigint', count(*) FILTER (WHERE recency IS NULL) FROM t
+  UNION ALL SELECT 'history', 'double', count(*) FILTER (WHERE history IS NULL OR isnan(history)) FROM t
+  UNION ALL SELECT 'used_discount', 'bigint', count(*) FILTER (WHERE used_discount IS NULL) FROM t
+  UNION ALL SELECT 'used_bogo', 'bigint', count(*) FILTER (WHERE used_bogo IS NULL) FROM t
+  UNION ALL SELECT 'zip_code', 'string', count(*) FILTER (WHERE zip_code IS NULL) FROM t
+  UNION ALL SELECT 'is_referral', 'bigint', count(*) FILTER (WHERE is_referral IS NULL) FROM t
+  UNION ALL SELECT 'channel', 'string', count(*) FILTER (WHERE channel IS NULL) FROM t
+  UNION ALL SELECT 'offer', 'string', count(*) FILTER (WHERE offer IS NULL) FROM t
+  UNION ALL SELECT 'conversion', 'bigint', count(*) FILTER (WHERE conversion IS NULL) FROM t
+) c, n
+"""
+
+CATEGORY_DOMAINS_SQL = """
+WITH long AS (
+  SELECT 'zip_code' AS column_name, zip_code AS raw_value FROM campaign_customers
+  UNION ALL SELECT 'channel', channel FROM campaign_customers
+  UNION ALL SELECT 'offer', offer FROM campaign_customers)
+SELECT column_name, raw_value,
+  CASE column_name
+    WHEN 'zip_code' THEN CASE lower(trim(raw_value)) WHEN 'urban' THEN 'Urban' WHEN 'surburban' THEN 'Surburban'
+                          WHEN 'suburban' THEN 'Surburban' WHEN 'rural' THEN 'Rural' END
+    WHEN 'channel' THEN CASE lower(trim(raw_value)) WHEN 'web' THEN 'Web' WHEN 'phone' THEN 'Phone'
+                          WHEN 'multichannel' THEN 'Multichannel' WHEN 'multi-channel' THEN 'Multichannel' END
+    ELSE CASE lower(trim(raw_value)) WHEN 'buy one get one' THEN 'Buy One Get One' WHEN 'bogo' THEN 'Buy One Get One'
+              WHEN 'discount' THEN 'Discount' WHEN 'no offer' THEN 'No Offer' END
+  END AS canonical,
+  count(*) AS n
+FROM long GROUP BY column_name, raw_value
+"""

@@ -7,16 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from promoscope.functions.labels import canonical, treatment_label
 
-SCORE_LOG_SCHEMA = StructType.fromDDL(
+SCORE_LOG_SCHEMA = (
     "score_id bigint, scored_ts timestamp, received_ts timestamp, model_version string, "
     "customer_id bigint, offer string, channel string, score double, propensity double, "
     "conversion bigint, payload string")
 
-CONTACT_EVENTS_SCHEMA = StructType.fromDDL(
+CONTACT_EVENTS_SCHEMA = (
     "event_id bigint, customer_id bigint, event_ts timestamp, received_ts timestamp, "
     "event_type string, channel string, offer string, campaign_code string, "
     "order_value double, landing_url string")
