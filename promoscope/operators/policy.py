@@ -87,33 +87,59 @@ def _profits(s: Scenario, value_scale: Column | float = 1.0, cost_scale: Column
 def scoreable(wide: DataFrame, p_cols=("p",)) -> DataFrame:
     """Customers with a value and all nine scores."""
     cond = F.col("history").isNotNull() & ~F.isnan("history")
+    if "_complete" in wide.columns:
+        # A flag computed from the model's inputs: testing the scores themselves would
+        # copy their expressions into the pushed-down filter.
+        return wide.filter(cond & F.col("_complete"))
     for c in p_cols:
         cond = cond & (F.size(F.array_compact(c)) == N_T)
     return wide.filter(cond)
 
 
-def best_columns(scenarios: list[Scenario], p_col: str = "p") -> tuple[Column, Column]:
-    """Index of the likeliest treatment, and an array with the best treatment under each
-    scenario, both computed from the row's nine scores in ``p_col``."""
+def with_best(df: DataFrame, scenarios: list[Scenario], p_col: str = "p", out: str = "best",
+              keep_profits: bool = False) -> DataFrame:
+    """Adds ``{out}_lk`` (index of the likeliest treatment) and one struct column
+    ``{out}_{k}`` per scenario k: the best treatment ``t``, its ``expected_profit`` and
+    ``p_conv``, and ``profit_at_best_p`` (profit of the likeliest treatment).
+
+    Profits, then per-scenario argmaxes, are computed in separate projections and then
+    referenced by name, so each profit is evaluated once per row instead of being
+    repeated inside every expression that needs it. With ``keep_profits`` the profit
+    columns ``_{out}_pf{k}_{i}`` stay on the output."""
     p = [_p(i, p_col) for i in range(N_T)]
-    likeliest = _argmax(p)
+    keep = df.columns
+    prof = {k: _profits(sc, p=p) for k, sc in enumerate(scenarios)}
+    pf_names = [f"_{out}_pf{k}_{i}" for k in prof for i in range(N_T)]
+    staged = df.select("*", _argmax(p).alias(f"{out}_lk"),
+                       *[prof[k][i].alias(f"_{out}_pf{k}_{i}") for k in prof for i in range(N_T)])
+    staged = staged.select("*", *[
+        F.greatest(*[F.struct(F.col(f"_{out}_pf{k}_{i}").alias("v"), F.lit(-i).alias("neg"),
+                              F.lit(i).alias("i")) for i in range(N_T)]).alias(f"_{out}_b{k}")
+        for k in prof])
     per = []
-    for s in scenarios:
-        prof = _profits(s, p=p)
-        best = _argmax(prof)
+    for k in prof:
+        b = F.col(f"_{out}_b{k}")
+        profits = F.array(*[F.col(f"_{out}_pf{k}_{i}") for i in range(N_T)])
         per.append(F.struct(
-            F.lit(s.scenario_set).alias("scenario_set"), F.lit(s.scenario).alias("scenario"),
-            best.alias("t"), F.element_at(F.array(*prof), best + 1).alias("expected_profit"),
-            F.element_at(p_col, best + 1).alias("p_conv"),
-            F.element_at(F.array(*prof), likeliest + 1).alias("profit_at_best_p")))
-    return likeliest, F.array(*per)
+            b.getField("i").alias("t"), b.getField("v").alias("expected_profit"),
+            F.element_at(p_col, b.getField("i") + 1).alias("p_conv"),
+            F.element_at(profits, F.col(f"{out}_lk") + 1).alias("profit_at_best_p")).alias(f"{out}_{k}"))
+    return staged.select(*keep, f"{out}_lk", *per, *(pf_names if keep_profits else []))
 
 
-def best_wide(wide: DataFrame, scenarios: list[Scenario]) -> DataFrame:
-    """Per customer, an array with the best and the likeliest treatment under each scenario."""
-    w = scoreable(wide)
-    likeliest, best = best_columns(scenarios)
-    return w.select("customer_id", "history", "p", likeliest.alias("best_p_t"), best.alias("best"))
+def best_wide(wide: DataFrame, scenarios: list[Scenario], keep_profits: bool = False) -> DataFrame:
+    """Per customer, the best treatment under each scenario (columns ``best_{k}``) and the
+    likeliest treatment (``best_p_t``)."""
+    w = scoreable(wide).select("customer_id", "history", "p")
+    return with_best(w, scenarios, keep_profits=keep_profits).withColumnRenamed("best_lk", "best_p_t")
+
+
+def _pick(k: Column, values: list[Column]) -> Column:
+    """values[k] for a small literal-indexed list, as a CASE expression."""
+    expr = None
+    for i, v in enumerate(values):
+        expr = F.when(k == i, v) if expr is None else expr.when(k == i, v)
+    return expr
 
 
 def _labels() -> Column:
@@ -132,12 +158,19 @@ def best_treatment(wide: DataFrame, scenarios: list[Scenario]) -> DataFrame:
     """One row per (scenario, customer): the most profitable treatment and the likeliest
     to convert (ties to the smallest treatment label)."""
     bw = best_wide(wide, scenarios)
-    long = bw.select("customer_id", "p", "best_p_t", F.explode("best").alias("b"))
+    cols = [F.col(f"best_{k}") for k in range(len(scenarios))]
+    long = bw.select("customer_id", "p", "best_p_t", *[f"best_{k}" for k in range(len(scenarios))],
+                     F.explode(F.sequence(F.lit(0), F.lit(len(scenarios) - 1))).alias("_k"))
+    k = F.col("_k")
+    t = _pick(k, [c.getField("t") for c in cols])
     return long.select(
-        "b.scenario_set", "b.scenario", "customer_id",
-        F.element_at(_offers(), F.col("b.t") + 1).alias("recommend_offer"),
-        F.element_at(_channels(), F.col("b.t") + 1).alias("recommend_channel"),
-        F.col("b.expected_profit").alias("expected_profit"), F.col("b.p_conv").alias("p_conv"),
+        _pick(k, [F.lit(s.scenario_set) for s in scenarios]).alias("scenario_set"),
+        _pick(k, [F.lit(s.scenario) for s in scenarios]).alias("scenario"),
+        "customer_id",
+        F.element_at(_offers(), t + 1).alias("recommend_offer"),
+        F.element_at(_channels(), t + 1).alias("recommend_channel"),
+        _pick(k, [c.getField("expected_profit") for c in cols]).alias("expected_profit"),
+        _pick(k, [c.getField("p_conv") for c in cols]).alias("p_conv"),
         F.element_at(_labels(), F.col("best_p_t") + 1).alias("best_p_treatment"),
         F.element_at("p", F.col("best_p_t") + 1).alias("best_p"))
 
@@ -228,8 +261,8 @@ def scenario_pairwise(wide: DataFrame, scenarios: list[Scenario]) -> DataFrame:
                 "mean_a double, mean_b double, diff double")
     aggs = []
     for k, (a, b) in enumerate(pairs):
-        ia, ib = idx[(a.scenario_set, a.scenario)] + 1, idx[(b.scenario_set, b.scenario)] + 1
-        ba, bb = F.element_at("best", ia), F.element_at("best", ib)
+        ba = F.col(f"best_{idx[(a.scenario_set, a.scenario)]}")
+        bb = F.col(f"best_{idx[(b.scenario_set, b.scenario)]}")
         aggs += [F.avg((ba.getField("t") == bb.getField("t")).cast("double")).alias(f"ag{k}"),
                  F.avg(ba.getField("expected_profit")).alias(f"ma{k}"),
                  F.avg(bb.getField("expected_profit")).alias(f"mb{k}")]
@@ -244,29 +277,22 @@ def scenario_pairwise(wide: DataFrame, scenarios: list[Scenario]) -> DataFrame:
 def policy_benchmarks(wide: DataFrame, scenarios: list[Scenario], shares: dict[str, float]) -> DataFrame:
     """Mean expected profit per scenario of each fixed treatment, of random assignment at
     the observed shares (its exact expectation), of the likeliest treatment and of each
-    customer's most profitable treatment."""
-    w = scoreable(wide)
-    likeliest = _argmax([_p(i) for i in range(N_T)])
-    per = []
-    for s in scenarios:
-        prof = _profits(s)
-        per.append(F.struct(F.lit(s.scenario_set).alias("scenario_set"), F.lit(s.scenario).alias("scenario"),
-                            F.array(*prof).alias("prof"),
-                            F.element_at(F.array(*prof), _argmax(prof) + 1).alias("best"),
-                            F.element_at(F.array(*prof), likeliest + 1).alias("likely")))
-    long = w.select(F.explode(F.array(*per)).alias("s"))
-    aggs = [F.avg(F.element_at("s.prof", i + 1)).alias(f"f{i}") for i in range(N_T)]
-    aggs += [F.avg("s.best").alias("max_profit"), F.avg("s.likely").alias("max_probability")]
-    g = long.groupBy(F.col("s.scenario_set").alias("scenario_set"), F.col("s.scenario").alias("scenario")).agg(*aggs)
-    random = None
-    for i, lbl in enumerate(TREATMENT_LABELS):
-        term = F.col(f"f{i}") * F.lit(float(shares.get(lbl, 0.0)))
-        random = term if random is None else random + term
-    entries = [f"'fixed: {lbl}', f{i}" for i, lbl in enumerate(TREATMENT_LABELS)]
-    entries += ["'random', _random", "'max_probability', max_probability", "'max_profit', max_profit"]
-    g = g.withColumn("_random", random)
-    return g.selectExpr("scenario_set", "scenario",
-                        f"stack({len(entries)}, {', '.join(entries)}) as (policy, mean_profit)")
+    customer's most profitable treatment. One aggregation over the customer rows."""
+    bw = best_wide(wide, scenarios, keep_profits=True)
+    aggs, entries = [], []
+    for k, sc in enumerate(scenarios):
+        for i in range(N_T):
+            aggs.append(F.avg(f"_best_pf{k}_{i}").alias(f"f{k}_{i}"))
+        aggs += [F.avg(F.col(f"best_{k}").getField("expected_profit")).alias(f"mp{k}"),
+                 F.avg(F.col(f"best_{k}").getField("profit_at_best_p")).alias(f"ml{k}")]
+    row = bw.agg(*aggs)
+    for k, sc in enumerate(scenarios):
+        head = f"'{sc.scenario_set}', '{sc.scenario}'"
+        random = " + ".join(f"f{k}_{i} * {float(shares.get(lbl, 0.0))!r}" for i, lbl in enumerate(TREATMENT_LABELS))
+        entries += [f"{head}, 'fixed: {lbl}', f{k}_{i}" for i, lbl in enumerate(TREATMENT_LABELS)]
+        entries += [f"{head}, 'random', {random}", f"{head}, 'max_probability', ml{k}",
+                    f"{head}, 'max_profit', mp{k}"]
+    return row.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) as (scenario_set, scenario, policy, mean_profit)")
 
 
 def treatment_shares(clean: DataFrame) -> dict[str, float]:

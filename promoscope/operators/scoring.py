@@ -74,11 +74,33 @@ def counterfactual_columns(terms: list[tuple[str, float]]) -> list[Column]:
     return out
 
 
+def term_inputs(terms: list[tuple[str, float]]) -> set[str]:
+    """The input columns a model's terms read."""
+    names = set()
+    for term, _ in terms:
+        for part in term.split("*"):
+            part = part.strip()
+            if part != "intercept":
+                names.add(part.split("=", 1)[0].strip())
+    return names
+
+
+def inputs_complete(terms: list[tuple[str, float]], fixed=("offer", "channel")) -> Column:
+    """True when every input the model reads (other than ``fixed`` ones) is present, that is
+    when its counterfactual scores are all non-null."""
+    cond = F.lit(True)
+    for name in sorted(term_inputs(terms) - set(fixed)):
+        cond = cond & F.col(name).isNotNull()
+    return cond
+
+
 def counterfactual_wide(clean: DataFrame, weights: DataFrame, model_id: str = "resp-2026.02",
                         keep: tuple[str, ...] = ("history", "offer", "channel")) -> DataFrame:
-    """One row per customer with ``p`` = array of the nine counterfactual scores."""
+    """One row per customer with ``p`` = array of the nine counterfactual scores and
+    ``_complete``, true when none of them is null."""
     terms = model_terms(weights, model_id)
-    return clean.select("customer_id", *keep, F.array(*counterfactual_columns(terms)).alias("p"))
+    return clean.select("customer_id", *keep, F.array(*counterfactual_columns(terms)).alias("p"),
+                        inputs_complete(terms).alias("_complete"))
 
 
 def counterfactual_scores(clean: DataFrame, weights: DataFrame, model_id: str = "resp-2026.02") -> DataFrame:

@@ -69,10 +69,10 @@ def _reject_reason() -> F.Column:
 
 def _deduplicated(raw: DataFrame) -> DataFrame:
     check_required(raw)
-    # Rows sharing a customer_id are copies, so one row per key removes exact repeats.
-    # dropDuplicates aggregates map-side first, so a heavily repeated key is combined
-    # before the shuffle.
-    return _with_canonical(_typed(raw)).dropDuplicates(["customer_id"])
+    # Rows sharing a customer_id are copies, so collapsing exact repeats leaves one row per
+    # key. The distinct runs as a hash aggregate combined map-side first, so a heavily
+    # repeated row is reduced before the shuffle.
+    return _with_canonical(_typed(raw).dropDuplicates())
 
 
 def clean_campaign(raw: DataFrame) -> DataFrame:
