@@ -34,7 +34,7 @@ def logged_mu(weights: DataFrame, models: list[str] | None = None, version_col:
 
 
 def dr_means(rows: DataFrame, mu: str = "mu", treatment: str = "treatment", y: str = "conversion",
-             e: str = "propensity", floor: float = FLOOR) -> DataFrame:
+             e: str = "propensity", floor: float = FLOOR, by: tuple[str, ...] = ()) -> DataFrame:
     """Per treatment t over all n rows: mu_model = mean mu_t; mu_dr = mean of
     mu_t + 1[T = t] (y - mu_t) / clip(e, floor, 1) with unnormalised weights; support =
     share of rows assigned t. One pass, 27 sums, then an unpivot."""
@@ -45,10 +45,10 @@ def dr_means(rows: DataFrame, mu: str = "mu", treatment: str = "treatment", y: s
         corr = F.when(hit, (F.col(y) - m) / clipped(F.col(e), floor)).otherwise(F.lit(0.0))
         aggs += [F.avg(m).alias(f"mm{i}"), F.avg(m + corr).alias(f"dr{i}"),
                  F.avg(hit.cast("double")).alias(f"sp{i}")]
-    row = rows.agg(*aggs)
+    row = rows.groupBy(*by).agg(*aggs)
     stack = ", ".join(f"'{lbl}', mm{i}, dr{i}, sp{i}" for i, lbl in enumerate(TREATMENT_LABELS))
-    return row.selectExpr(f"stack({len(TREATMENT_LABELS)}, {stack}) as (treatment, mu_model, mu_dr, support)",
-                          "n").select("treatment", F.col("n").cast("bigint"), "mu_model", "mu_dr", "support")
+    return row.selectExpr(*by, f"stack({len(TREATMENT_LABELS)}, {stack}) as (treatment, mu_model, mu_dr, support)",
+                          "n").select(*by, "treatment", F.col("n").cast("bigint"), "mu_model", "mu_dr", "support")
 
 
 def overlap_diagnostics(rows: DataFrame, treatment: str = "treatment", e: str = "propensity",
