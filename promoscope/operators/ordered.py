@@ -75,29 +75,38 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     For n values sorted ascending and probability p, h = (n - 1) p and the result is
     v[floor h] + (h - floor h) (v[ceil h] - v[floor h]). Rows with a null value are
     skipped. Returns (group..., p, value).
+
+    Equal values are first counted together (a map-side combined aggregation), so the
+    ordered scan runs over distinct values only; each distinct value covers a range of
+    positions, and the few target positions per group are matched against that range on
+    the value's own row. ``tie_col`` is accepted for compatibility and not needed.
     """
-    groups = _names(group_cols)
-    base = df.filter(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
-    order = [F.col(value_col).asc()]
-    if tie_col:
-        order.append(F.col(tie_col).asc())
-    pos = ordered_positions(base.select(*groups, value_col, *([tie_col] if tie_col else [])),
-                            groups, order)
-    sizes = pos.groupBy(*groups).agg(F.first("_n").alias("_n"))
-    targets = (sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-                    .withColumn("_h", (F.col("_n") - 1) * F.col("p"))
-                    .withColumn("_lo", F.floor("_h").cast("long"))
-                    .withColumn("_hi", F.ceil("_h").cast("long"))
-                    .withColumn("_frac", F.col("_h") - F.col("_lo")))
-    picks = targets.select(*groups, "p", "_frac", F.explode(F.array(
-        F.struct(F.lit("lo").alias("side"), F.col("_lo").alias("_pos")),
-        F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("_pos")))).alias("t"))
-    picks = picks.select(*groups, "p", "_frac", "t.side", "t._pos")
-    vals = pos.select(*groups, "_pos", F.col(value_col).cast("double").alias("_v"))
-    got = picks.join(vals, on=[*groups, "_pos"], how="inner")
-    out = got.groupBy(*groups, "p").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_vhi"),
-        F.first("_frac").alias("_frac"))
-    return out.select(*groups, "p",
+    given = _names(group_cols)
+    groups = given or ["_all"]
+    v = F.col(value_col).cast("double")
+    src = df if given else df.withColumn("_all", F.lit(0))
+    base = src.select(*groups, v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = base.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    pos = ordered_positions(counts, groups, [F.col("_v").asc()], sum_cols=["_c"])
+    sizes = pos.groupBy(*groups).agg(F.sum("_c").alias("_total"))
+    targets = sizes.select(*groups, F.array(*[
+        F.struct(F.lit(float(p)).alias("p"),
+                 F.floor((F.col("_total") - 1) * F.lit(float(p))).cast("long").alias("lo"),
+                 F.ceil((F.col("_total") - 1) * F.lit(float(p))).cast("long").alias("hi"),
+                 ((F.col("_total") - 1) * F.lit(float(p))
+                  - F.floor((F.col("_total") - 1) * F.lit(float(p)))).alias("frac"))
+        for p in probs]).alias("_targets"))
+    # One row per group: a bounded broadcast.
+    j = pos.join(F.broadcast(targets), groups, "inner")
+    start_pos = F.col("_cum__c") - F.col("_c")
+    covers = F.filter("_targets", lambda t: ((t.getField("lo") >= start_pos) & (t.getField("lo") < F.col("_cum__c")))
+                      | ((t.getField("hi") >= start_pos) & (t.getField("hi") < F.col("_cum__c"))))
+    hits = j.select(*groups, "_v", start_pos.alias("_s"), F.col("_cum__c").alias("_e"),
+                    F.explode(covers).alias("t"))
+    is_lo = (F.col("t.lo") >= F.col("_s")) & (F.col("t.lo") < F.col("_e"))
+    is_hi = (F.col("t.hi") >= F.col("_s")) & (F.col("t.hi") < F.col("_e"))
+    out = hits.groupBy(*groups, F.col("t.p").alias("p")).agg(
+        F.max(F.when(is_lo, F.col("_v"))).alias("_vlo"), F.max(F.when(is_hi, F.col("_v"))).alias("_vhi"),
+        F.first("t.frac").alias("_frac"))
+    return out.select(*given, "p",
                       (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("value"))

@@ -358,9 +358,9 @@ def reprice_scenarios(stored_low_cost: DataFrame, scenarios: list[Scenario],
         (F.col("n") / F.col("_tot")).alias("top_share"))
     a, b = extremes
     if a in names and b in names:
-        agree = chosen.agg(F.avg((F.col(f"pick_{a}") == F.col(f"pick_{b}")).cast("double")).alias("ea"))
-        return best.join(agree, how="inner").select("scenario", "top_treatment", "top_share",
-                                                    F.col("ea").alias("extremes_agreement"))
+        agree = chosen.agg(F.avg((F.col(f"pick_{a}") == F.col(f"pick_{b}")).cast("double"))).first()[0]
+        return best.select("scenario", "top_treatment", "top_share",
+                           F.lit(agree).cast("double").alias("extremes_agreement"))
     return best.withColumn("extremes_agreement", F.lit(None).cast("double"))
 
 
