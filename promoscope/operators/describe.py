@@ -102,8 +102,7 @@ def density_curve(df: DataFrame, col: str = "history", by: str = "offer", points
 def box_stats(df: DataFrame, col: str = "history", by: str = "conversion") -> DataFrame:
     """Quartiles (linear interpolation), whiskers at 1.5 IQR and outlier counts per group."""
     vals = df.select(by, F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
-    q = exact_quantiles(vals, [by], "v", [0.25, 0.5, 0.75], tie_col="_tie")
+    q = exact_quantiles(vals, [by], "v", [0.25, 0.5, 0.75])
     qs = q.groupBy(by).agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
@@ -207,7 +206,7 @@ def unit_economics(clean: DataFrame) -> DataFrame:
 def economics_by_offer(econ: DataFrame, clean: DataFrame) -> DataFrame:
     """Mean revenue, costs and net per offer, with median, min and max of net profit."""
     j = econ.join(clean.select("customer_id", "offer"), "customer_id", "inner")
-    med = exact_quantiles(j, ["offer"], "gross_after", [0.5], tie_col="customer_id") \
+    med = exact_quantiles(j, ["offer"], "gross_after", [0.5]) \
         .select("offer", F.col("value").alias("median_net"))
     g = j.groupBy("offer").agg(
         F.count(F.lit(1)).alias("n"), F.avg("revenue").alias("mean_revenue"), F.avg("cogs").alias("mean_cogs"),
@@ -227,7 +226,7 @@ def assignment_audit(clean: DataFrame) -> DataFrame:
     """
     base = clean.filter(F.col("recency").isNotNull() & F.col("history").isNotNull()
                         & F.col("is_referral").isNotNull())
-    m = exact_quantiles(base, [], "history", [0.5], tie_col="customer_id").first()
+    m = exact_quantiles(base, [], "history", [0.5]).first()
     med = m["value"] if m else 0.0
     z = (0.35 * F.col("recency") / 12.0 + 0.45 * F.col("history") / F.lit(med + 1e-6)
          + 0.2 * F.col("is_referral"))
@@ -296,7 +295,7 @@ def fatigue_value_panel(clean: DataFrame, events: DataFrame, start: dt.date = FA
     w = Window.partitionBy("customer_id").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     panel = panel.withColumn("cum", F.sum("contacts").over(w)).withColumn(
         "value", F.col("base") * F.exp(-FATIGUE_DECAY * F.col("cum")) * (1 + FATIGUE_GROWTH * F.col("period")))
-    q = exact_quantiles(panel, ["period"], "value", [0.1, 0.9], tie_col="customer_id")
+    q = exact_quantiles(panel, ["period"], "value", [0.1, 0.9])
     qs = q.groupBy("period").agg(F.max(F.when(F.col("p") == 0.1, F.col("value"))).alias("p10"),
                                  F.max(F.when(F.col("p") == 0.9, F.col("value"))).alias("p90"))
     g = panel.groupBy("period").agg(F.avg("value").alias("mean_value"),
@@ -315,3 +314,29 @@ def spend_quantiles_approx(clean: DataFrame, col: str = "history", by: str = "of
         F.percentile_approx(col, probs, accuracy).alias("qs"))
     return g.select(by, F.posexplode("qs").alias("i", "value")).select(
         by, ((F.col("i") + 1) / 100.0).alias("p"), "value")
+
+
+FUNNEL_STEPS = ("impression", "open", "click", "purchase")
+
+
+def contact_funnel(events: DataFrame) -> DataFrame:
+    """Contact funnel per campaign code, offer and channel: distinct customers reaching each
+    step (impression, open, click, purchase), step-to-step rates and net purchase value.
+
+    Events are first reduced to distinct (campaign, offer, channel, customer, step) rows,
+    combined map-side, so a customer with a very large share of the log is cut down
+    before the shuffle. Anonymous events are left out."""
+    from promoscope.sources.logs import canonical_events
+    ev = canonical_events(events).filter(F.col("customer_id").isNotNull()).dropDuplicates(["event_id"])
+    keys = ["campaign_code", "offer", "channel"]
+    reached = (ev.filter(F.col("event_type").isin(*FUNNEL_STEPS))
+                 .select(*keys, "customer_id", "event_type").distinct())
+    counts = reached.groupBy(*keys).agg(
+        *[F.count_if(F.col("event_type") == s).alias(f"{s}s") for s in FUNNEL_STEPS])
+    value = ev.filter(F.col("event_type") == "purchase").groupBy(*keys).agg(F.sum("order_value").alias("revenue"))
+    out = counts.join(value, keys, "left")
+    return out.select(*keys, *[f"{s}s" for s in FUNNEL_STEPS],
+                      F.try_divide(F.col("opens").cast("double"), F.col("impressions")).alias("open_rate"),
+                      F.try_divide(F.col("clicks").cast("double"), F.col("opens")).alias("click_rate"),
+                      F.try_divide(F.col("purchases").cast("double"), F.col("clicks")).alias("purchase_rate"),
+                      "revenue")

@@ -62,7 +62,7 @@ def impute_values(clean: DataFrame) -> dict:
     """
     stack = ", ".join(f"'{c}', cast({c} as double)" for c in NUMERIC_COVARIATES)
     long = clean.selectExpr("customer_id", f"stack({len(NUMERIC_COVARIATES)}, {stack}) as (column_name, v)")
-    med = exact_quantiles(long, ["column_name"], "v", [0.5], tie_col="customer_id").collect()
+    med = exact_quantiles(long, ["column_name"], "v", [0.5]).collect()
     fill = {r["column_name"]: r["value"] for r in med}
     top = (clean.filter(F.col("zip_code").isNotNull()).groupBy("zip_code").count()
                 .orderBy(F.col("count").desc(), F.col("zip_code").asc()).limit(1).collect())

@@ -104,7 +104,7 @@ def psi_drift(scored: DataFrame, week_col: str = "week", features=DRIFT_FEATURES
     are floored at 1e-4."""
     long = _feature_long(scored, week_col, features)
     base = long.filter(is_baseline(F.col(week_col)))
-    q = exact_quantiles(base, ["feature"], "v", [i / 10 for i in range(1, 10)], tie_col="score_id")
+    q = exact_quantiles(base, ["feature"], "v", [i / 10 for i in range(1, 10)])
     # One small row per feature with its (at most nine) edges.
     edges = q.groupBy("feature").agg(F.array_sort(F.collect_set("value")).alias("_e"))
     j = long.join(F.broadcast(edges), "feature", "inner")

@@ -69,7 +69,7 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_exprs: Seq
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], tie_col: str | None = None) -> DataFrame:
+                    probs: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     For n values sorted ascending and probability p, h = (n - 1) p and the result is
@@ -79,7 +79,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     Equal values are first counted together (a map-side combined aggregation), so the
     ordered scan runs over distinct values only; each distinct value covers a range of
     positions, and the few target positions per group are matched against that range on
-    the value's own row. ``tie_col`` is accepted for compatibility and not needed.
+    the value's own row.
     """
     given = _names(group_cols)
     groups = given or ["_all"]

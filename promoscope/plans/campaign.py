@@ -149,6 +149,10 @@ def fatigue_value_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.fatigue_value_panel(clean_customers(spark, data_dir), contact_events(spark, data_dir))
 
 
+def contact_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe.contact_funnel(contact_events(spark, data_dir))
+
+
 def spend_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.spend_quantiles_approx(clean_customers(spark, data_dir)).withColumn(
         "p", F.round("p", 2))
@@ -323,3 +327,28 @@ SELECT f.conversion, f.n, f.q1, f.median, f.q3,
 FROM f JOIN v USING (conversion)
 GROUP BY f.conversion, f.n, f.q1, f.median, f.q3
 """
+
+CONTACT_FUNNEL_SQL = """
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) event_id, customer_id, event_type, campaign_code, order_value,
+    CASE lower(trim(channel)) WHEN 'web' THEN 'Web' WHEN 'phone' THEN 'Phone'
+         WHEN 'multichannel' THEN 'Multichannel' WHEN 'multi-channel' THEN 'Multichannel' END AS channel,
+    CASE lower(trim(offer)) WHEN 'buy one get one' THEN 'Buy One Get One' WHEN 'bogo' THEN 'Buy One Get One'
+         WHEN 'discount' THEN 'Discount' WHEN 'no offer' THEN 'No Offer' END AS offer
+  FROM contact_events WHERE customer_id IS NOT NULL),
+c AS (
+  SELECT campaign_code, offer, channel,
+         count(DISTINCT customer_id) FILTER (WHERE event_type = 'impression') AS impressions,
+         count(DISTINCT customer_id) FILTER (WHERE event_type = 'open') AS opens,
+         count(DISTINCT customer_id) FILTER (WHERE event_type = 'click') AS clicks,
+         count(DISTINCT customer_id) FILTER (WHERE event_type = 'purchase') AS purchases,
+         sum(order_value) FILTER (WHERE event_type = 'purchase') AS revenue,
+         count(*) FILTER (WHERE event_type IN ('impression', 'open', 'click', 'purchase')) AS steps
+  FROM ev GROUP BY campaign_code, offer, channel)
+SELECT campaign_code, offer, channel, impressions, opens, clicks, purchases,
+       CASE WHEN impressions = 0 THEN NULL ELSE opens / impressions END AS open_rate,
+       CASE WHEN opens = 0 THEN NULL ELSE clicks / opens END AS click_rate,
+       CASE WHEN clicks = 0 THEN NULL ELSE purchases / clicks END AS purchase_rate,
+       revenue
+FROM c WHERE steps > 0
+"""

@@ -218,3 +218,46 @@ SELECT treatment, count(*) AS n, sum(w) * sum(w) / greatest(sum(w * w), 1e-12) A
        avg(propensity) AS mean_propensity
 FROM s GROUP BY treatment
 """
+
+DR_MEANS_SQL = """
+WITH s AS (
+  SELECT score_id, model_version, offer, channel, offer || ' | ' || channel AS treatment, conversion, propensity,
+         TRY_CAST(json_extract(payload, '$.recency') AS BIGINT) AS recency,
+         TRY_CAST(json_extract(payload, '$.history') AS DOUBLE) AS history,
+         json_extract_string(payload, '$.zip_code') AS zip_code,
+         TRY_CAST(json_extract(payload, '$.is_referral') AS BIGINT) AS is_referral,
+         TRY_CAST(json_extract(payload, '$.used_discount') AS BIGINT) AS used_discount,
+         TRY_CAST(json_extract(payload, '$.used_bogo') AS BIGINT) AS used_bogo
+  FROM score_log WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+r AS (SELECT * FROM s WHERE conversion IS NOT NULL AND propensity IS NOT NULL AND recency IS NOT NULL
+        AND history IS NOT NULL AND zip_code IS NOT NULL AND is_referral IS NOT NULL
+        AND used_discount IS NOT NULL AND used_bogo IS NOT NULL),
+arms AS (SELECT * FROM (VALUES
+  ('Buy One Get One', 'Multichannel'), ('Buy One Get One', 'Phone'), ('Buy One Get One', 'Web'),
+  ('Discount', 'Multichannel'), ('Discount', 'Phone'), ('Discount', 'Web'),
+  ('No Offer', 'Multichannel'), ('No Offer', 'Phone'), ('No Offer', 'Web')) t(arm_offer, arm_channel)),
+w AS (SELECT DISTINCT model_id, term, weight FROM model_weights),
+factors AS (
+  SELECT r.*, a.arm_offer, a.arm_channel, w.term, w.weight, unnest(string_split(w.term, '*')) AS f
+  FROM r, arms a, w WHERE w.model_id = r.model_version),
+fv AS (
+  SELECT *, CASE
+      WHEN f = 'intercept' THEN 1.0
+      WHEN f LIKE '%=%' THEN CASE split_part(f, '=', 1)
+          WHEN 'offer' THEN CAST(arm_offer = split_part(f, '=', 2) AS DOUBLE)
+          WHEN 'channel' THEN CAST(arm_channel = split_part(f, '=', 2) AS DOUBLE)
+          WHEN 'zip_code' THEN CAST(zip_code = split_part(f, '=', 2) AS DOUBLE) END
+      WHEN f = 'recency' THEN CAST(recency AS DOUBLE) WHEN f = 'history' THEN history
+      WHEN f = 'used_discount' THEN CAST(used_discount AS DOUBLE) WHEN f = 'used_bogo' THEN CAST(used_bogo AS DOUBLE)
+      WHEN f = 'is_referral' THEN CAST(is_referral AS DOUBLE) END AS v
+  FROM factors),
+tv AS (SELECT score_id, arm_offer, arm_channel, term, any_value(weight) AS weight, product(v) AS v
+       FROM fv GROUP BY score_id, arm_offer, arm_channel, term),
+mu AS (SELECT score_id, arm_offer || ' | ' || arm_channel AS t, 1.0 / (1.0 + exp(-sum(weight * v))) AS m
+       FROM tv GROUP BY score_id, arm_offer, arm_channel)
+SELECT mu.t AS treatment, count(*) AS n, avg(mu.m) AS mu_model,
+       avg(mu.m + CASE WHEN r.treatment = mu.t
+                       THEN (r.conversion - mu.m) / greatest(0.01, least(1.0, r.propensity)) ELSE 0 END) AS mu_dr,
+       avg(CASE WHEN r.treatment = mu.t THEN 1.0 ELSE 0.0 END) AS support
+FROM mu JOIN r USING (score_id) GROUP BY mu.t
+"""

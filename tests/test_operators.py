@@ -139,7 +139,7 @@ def test_ordered_positions_are_dense_and_match_sort(spark):
 def test_exact_quantiles_interpolate(spark):
     vals = [1.0, 2.0, 3.0, 4.0, 10.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v double")
-    q = {r["p"]: r["value"] for r in exact_quantiles(df, [], "v", [0.0, 0.25, 0.5, 0.9, 1.0], "id").collect()}
+    q = {r["p"]: r["value"] for r in exact_quantiles(df, [], "v", [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
     assert q[0.5] == 3.0 and q[0.0] == 1.0 and q[1.0] == 10.0
     assert q[0.25] == pytest.approx(2.0)
     assert q[0.9] == pytest.approx(4.0 + 0.6 * 6.0)
