@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from promoscope.functions.keyhash import key_uniform
 from promoscope.functions.labels import TREATMENT_LABELS, TREATMENTS, treatment_label
-from promoscope.operators import causal, evaluation, features, latent, models, pilot, scoring
+from promoscope.operators import causal, evaluation, features, latent, models, neighbors, pilot, scoring
 from promoscope.operators.causal import treatment_index
 from promoscope.plans.inputs import PREVIOUS_MODEL, clean_customers, weights_table
 from promoscope.session import checkpoint
@@ -116,6 +116,12 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return latent.kmeans_segments(_features(spark, data_dir), "full", 4)
 
 
+def neighbor_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2-D and 3-D layout of the customers' full feature vectors from their 30-nearest-
+    neighbour graph, for looking at segments."""
+    return neighbors.neighbor_embedding(_features(spark, data_dir), "full", "customer_id", k=30)
+
+
 def _resp_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_customers(spark, data_dir)
     return scoring.score_with_weights(clean, weights_table(spark, data_dir), [PREVIOUS_MODEL]).select(
