@@ -329,12 +329,13 @@ def contact_funnel(events: DataFrame) -> DataFrame:
     from promoscope.sources.logs import canonical_events
     ev = canonical_events(events).filter(F.col("customer_id").isNotNull()).dropDuplicates(["event_id"])
     keys = ["campaign_code", "offer", "channel"]
+    # One row per (keys, customer, step) carrying that customer's order value, then one
+    # row per keys: no join, so groups with a missing offer or channel keep their value.
     reached = (ev.filter(F.col("event_type").isin(*FUNNEL_STEPS))
-                 .select(*keys, "customer_id", "event_type").distinct())
-    counts = reached.groupBy(*keys).agg(
-        *[F.count_if(F.col("event_type") == s).alias(f"{s}s") for s in FUNNEL_STEPS])
-    value = ev.filter(F.col("event_type") == "purchase").groupBy(*keys).agg(F.sum("order_value").alias("revenue"))
-    out = counts.join(value, keys, "left")
+                 .groupBy(*keys, "customer_id", "event_type").agg(F.sum("order_value").alias("_value")))
+    out = reached.groupBy(*keys).agg(
+        *[F.count_if(F.col("event_type") == s).alias(f"{s}s") for s in FUNNEL_STEPS],
+        F.sum(F.when(F.col("event_type") == "purchase", F.col("_value"))).alias("revenue"))
     return out.select(*keys, *[f"{s}s" for s in FUNNEL_STEPS],
                       F.try_divide(F.col("opens").cast("double"), F.col("impressions")).alias("open_rate"),
                       F.try_divide(F.col("clicks").cast("double"), F.col("opens")).alias("click_rate"),
