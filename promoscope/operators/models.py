@@ -15,7 +15,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,3 +126,35 @@ def penalty_for(n: int, c: float = 1.0) -> float:
 
 def finite(x: float) -> bool:
     return x is not None and math.isfinite(x)
+
+
+def deployable_pipeline(features: str, d: int, label: str, reg: float, k: int = 4, seed: int = 42) -> Pipeline:
+    """A pipeline that can be saved and reloaded as one unit: the feature array is split
+    into columns and assembled, then an L2 logistic response model (same objective as
+    ``fit_logistic``) and a k-means segmenter are fitted on the same vectors.
+
+    Every stage is a built-in MLlib stage, so ``PipelineModel.save`` / ``load`` restore it
+    on any cluster without Python code."""
+    cols = [f"_f{j}" for j in range(d)]
+    expand = SQLTransformer(statement="SELECT *, " + ", ".join(
+        f"CAST({features}[{j}] AS DOUBLE) AS {c}" for j, c in enumerate(cols)) + " FROM __THIS__")
+    assemble = VectorAssembler(inputCols=cols, outputCol="_features", handleInvalid="error")
+    lr = LogisticRegression(featuresCol="_features", labelCol=label, regParam=float(reg), elasticNetParam=0.0,
+                            standardization=False, fitIntercept=True, maxIter=MAX_ITER, tol=TOL,
+                            family="binomial", predictionCol="_pred", rawPredictionCol="_raw",
+                            probabilityCol="_prob")
+    km = KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=100, tol=1e-6)
+    return Pipeline(stages=[expand, assemble, lr, km])
+
+
+def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
+    """Writes a fitted pipeline to a new folder and reads it back, as a later job would."""
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
+def pipeline_scores(model: PipelineModel, df: DataFrame, keys: list[str]) -> DataFrame:
+    """Response probability and segment of every row from a fitted or reloaded pipeline."""
+    out = model.transform(df)
+    return out.select(*keys, vector_to_array("_prob").getItem(1).alias("score"),
+                      F.col("segment").cast("int").alias("segment"))

@@ -12,7 +12,7 @@ from promoscope.functions.labels import TREATMENT_LABELS, TREATMENTS, treatment_
 from promoscope.operators import causal, evaluation, features, latent, models, neighbors, pilot, scoring
 from promoscope.operators.causal import treatment_index
 from promoscope.plans.inputs import PREVIOUS_MODEL, clean_customers, weights_table
-from promoscope.session import checkpoint
+from promoscope.session import checkpoint, fresh_dir
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,19 @@ def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.filter(F.col("split") == "test").select("customer_id", models.logistic_score("full", fit).alias("score"))
 
 
+def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the response model and the k = 4 segmenter on the training split as one
+    pipeline, saves it to a new folder under the shared work root, reloads it and scores
+    every customer with the reloaded copy."""
+    d = _with_split(spark, data_dir)
+    train = d.filter(F.col("split") == "train")
+    dim = len(d.select("full").first()[0])
+    pipe = models.deployable_pipeline("full", dim, "conversion", models.penalty_for(train.count()))
+    fitted = pipe.fit(train.withColumn("conversion", F.col("conversion").cast("double")))
+    loaded = models.save_and_reload(fitted, f"{fresh_dir(spark, 'saved-models')}/response")
+    return models.pipeline_scores(loaded, d, ["customer_id", "split"])
+
+
 def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (depth 6, rate 0.08, up to 300 rounds) with early stopping on a
     seeded tenth of the training rows; scores the test split."""

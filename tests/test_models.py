@@ -73,3 +73,31 @@ def test_pca_ratios_and_signs(spark, small_dir):
     x = np.array([q["full"] for q in fm])
     vals = np.linalg.eigvalsh(np.cov(x.T, bias=True))[::-1]
     assert r["ratio1"] == pytest.approx(vals[0] / vals.sum(), rel=1e-6)
+
+
+def test_saved_pipeline_round_trip(spark, small_dir):
+    from promoscope.operators import models
+    from promoscope.plans.modeling import _with_split
+    from promoscope.session import fresh_dir
+
+    d = _with_split(spark, small_dir)
+    train = d.filter(F.col("split") == "train").withColumn("conversion", F.col("conversion").cast("double"))
+    rows = train.select("full", "conversion").collect()
+    x = np.array([r["full"] for r in rows])
+    y = np.array([r["conversion"] for r in rows])
+    lam = models.penalty_for(len(rows))
+    fitted = models.deployable_pipeline("full", x.shape[1], "conversion", lam).fit(train)
+    loaded = models.save_and_reload(fitted, f"{fresh_dir(spark, 'test-models')}/response")
+    before = {r["customer_id"]: (r["score"], r["segment"])
+              for r in models.pipeline_scores(fitted, d, ["customer_id"]).collect()}
+    after = {r["customer_id"]: (r["score"], r["segment"])
+             for r in models.pipeline_scores(loaded, d, ["customer_id"]).collect()}
+    assert before == after and len(after) == d.count()
+    assert {s for _, s in after.values()} == {0, 1, 2, 3}
+    b = _newton_logistic(x, y, lam)
+    full = d.select("customer_id", "full").collect()
+    for r in full:
+        want = 1 / (1 + np.exp(-(b[0] + np.dot(r["full"], b[1:]))))
+        assert abs(after[r["customer_id"]][0] - want) < 1e-4
+    job = modeling.score_saved_model(spark, small_dir)
+    assert job.count() == len(full) and job.filter(F.col("score").isNull()).count() == 0
