@@ -129,6 +129,20 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return latent.kmeans_segments(_features(spark, data_dir), "full", 4)
 
 
+def squared_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared-Euclidean silhouette of the rule segments on the full feature vectors, over
+    every segmented customer (the linear-time form of the segment quality check)."""
+    from promoscope.operators.segments import rule_segments
+    seg = rule_segments(clean_customers(spark, data_dir)).select("customer_id", "segment")
+    return latent.squared_silhouette(_features(spark, data_dir).join(seg, "customer_id"), "full", "segment")
+
+
+def choose_k_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means for k = 2..10 on the full feature vectors, each scored by the squared-
+    Euclidean silhouette over every customer; marks the first best k."""
+    return latent.choose_k_squared(_features(spark, data_dir), "full", 2, 10)
+
+
 def neighbor_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """2-D and 3-D layout of the customers' full feature vectors from their 30-nearest-
     neighbour graph, for looking at segments."""
