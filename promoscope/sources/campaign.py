@@ -31,6 +31,20 @@ class MissingColumnsError(ValueError):
     """Raised when required columns are absent; lists every missing one."""
 
 
+def read_campaign_file(spark, path: str, fmt: str | None = None) -> DataFrame:
+    """Reads a raw campaign file: CSV with a header row, or Parquet.
+
+    The format comes from ``fmt`` or from the path's extension (``.csv`` means CSV,
+    anything else Parquet). CSV columns are read as text and cast by name when cleaned,
+    so column order does not matter and no schema-inference pass is made over the file."""
+    kind = (fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")).lower()
+    if kind == "csv":
+        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    if kind == "parquet":
+        return spark.read.parquet(path)
+    raise ValueError(f"unsupported campaign file format: {kind}")
+
+
 def check_required(df: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> None:
     missing = [c for c in required if c not in df.columns]
     if missing:
