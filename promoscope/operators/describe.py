@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoscope.functions.labels import CHANNEL_LEVELS, OFFER_LEVELS, ZIP_LEVELS, level_slug
+from promoscope.operators.broadcasting import bounded_broadcast
 from promoscope.operators.ordered import exact_quantiles
 
 RATE_DIMENSIONS = ["zip_code", "channel", "offer", "used_discount", "used_bogo", "is_referral"]
@@ -87,8 +88,8 @@ def density_curve(df: DataFrame, col: str = "history", by: str = "offer", points
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     stats = vals.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"))
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    # One row per group: a bounded broadcast.
-    joined = vals.join(F.broadcast(stats), by, "inner")
+    # One row per group, broadcast after its size is measured.
+    joined = vals.join(bounded_broadcast(stats), by, "inner")
     pts = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.lit(lo) + F.col("point") * F.lit(step)
     u = (x - F.col("v")) / F.col("h")
@@ -109,8 +110,8 @@ def box_stats(df: DataFrame, col: str = "history", by: str = "conversion") -> Da
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"))
     qs = qs.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
            .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    # One row per group: a bounded broadcast.
-    j = vals.join(F.broadcast(qs), by, "inner")
+    # One row per group, broadcast after its size is measured.
+    j = vals.join(bounded_broadcast(qs), by, "inner")
     agg = j.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"),

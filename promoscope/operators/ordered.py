@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promoscope.operators.broadcasting import bounded_broadcast
 from promoscope.session import checkpoint
 
 
@@ -96,8 +97,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                  ((F.col("_total") - 1) * F.lit(float(p))
                   - F.floor((F.col("_total") - 1) * F.lit(float(p)))).alias("frac"))
         for p in probs]).alias("_targets"))
-    # One row per group: a bounded broadcast.
-    j = pos.join(F.broadcast(targets), groups, "inner")
+    # One row per group, broadcast after its size is measured.
+    j = pos.join(bounded_broadcast(targets), groups, "inner")
     start_pos = F.col("_cum__c") - F.col("_c")
     covers = F.filter("_targets", lambda t: ((t.getField("lo") >= start_pos) & (t.getField("lo") < F.col("_cum__c")))
                       | ((t.getField("hi") >= start_pos) & (t.getField("hi") < F.col("_cum__c"))))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promoscope.operators.broadcasting import bounded_broadcast
+
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], key: Column, n: int,
                     tie_col: str) -> DataFrame:
@@ -24,15 +26,17 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], key: Column, n: in
         keyed = keyed.withColumn("_all", F.lit(0))
     sizes = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_gn"))
     sizes = sizes.withColumn("_cut", F.least(F.lit(1.0), F.lit(4.0 * n + 64) / F.col("_gn")))
-    # One row per group, and the groups are few: a broadcast of bounded size.
-    cut = keyed.join(F.broadcast(sizes), on=groups, how="inner")
+    # One row per group, broadcast after its size is measured.
+    sizes = bounded_broadcast(sizes)
+    cut = keyed.join(sizes, on=groups, how="inner")
     first = cut.filter(F.col("_key") < F.col("_cut"))
     got = first.groupBy(*groups).agg(F.count(F.lit(1)).alias("_got"))
     short = (sizes.join(got, on=groups, how="left")
                   .filter(F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.col("_gn"), F.lit(n)))
                   .select(*groups))
-    retry = cut.join(F.broadcast(short), on=groups, how="left_semi")
-    candidates = first.join(F.broadcast(short), on=groups, how="left_anti").unionByName(retry)
+    short = bounded_broadcast(short)
+    retry = cut.join(short, on=groups, how="left_semi")
+    candidates = first.join(short, on=groups, how="left_anti").unionByName(retry)
     w = Window.partitionBy(*groups).orderBy(F.col("_key"), F.col(tie_col))
     out = (candidates.withColumn("_rn", F.row_number().over(w))
                      .filter(F.col("_rn") <= n)

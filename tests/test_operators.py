@@ -158,3 +158,16 @@ def test_histogram_keeps_empty_bins(spark):
     assert [r["n"] for r in h] == [2, 0, 0, 0, 1]
     assert h[-1]["hi"] == 10.0
     assert math.isclose(h[1]["lo"], 2.0)
+
+
+def test_broadcast_only_within_bound(spark):
+    from promoscope.operators.broadcasting import bounded_broadcast
+    small = spark.createDataFrame([(i, i * 2) for i in range(5)], "g int, v int")
+    big = spark.range(1000).select((F.col("id") % 5).cast("int").alias("g"))
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+    assert hinted(bounded_broadcast(small, max_rows=5))
+    assert not hinted(bounded_broadcast(small, max_rows=4))
+    for side in (bounded_broadcast(small, max_rows=5), bounded_broadcast(small, max_rows=4)):
+        assert big.join(side, "g").count() == 1000
