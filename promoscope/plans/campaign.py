@@ -352,3 +352,24 @@ SELECT campaign_code, offer, channel, impressions, opens, clicks, purchases,
        revenue
 FROM c WHERE steps > 0
 """
+
+FATIGUE_VALUE_PANEL_SQL = _CLEAN + """,
+base AS (SELECT customer_id, history AS base FROM clean WHERE history IS NOT NULL),
+ev AS (
+  SELECT DISTINCT customer_id, event_id,
+         date_diff('day', DATE '2026-01-05', CAST(event_ts AS DATE)) AS period
+  FROM contact_events
+  WHERE event_type IN ('impression', 'open', 'click') AND customer_id IS NOT NULL),
+daily AS (SELECT customer_id, period, count(*) AS contacts FROM ev WHERE period BETWEEN 0 AND 83 GROUP BY ALL),
+grid AS (SELECT b.customer_id, b.base, g.period FROM base b CROSS JOIN range(0, 84) g(period)),
+panel AS (
+  SELECT grid.period, coalesce(d.contacts, 0) AS contacts,
+         grid.base * exp(-0.04 * sum(coalesce(d.contacts, 0)) OVER (
+             PARTITION BY grid.customer_id ORDER BY grid.period ROWS UNBOUNDED PRECEDING))
+           * (1 + 0.008 * grid.period) AS value
+  FROM grid LEFT JOIN daily d ON d.customer_id = grid.customer_id AND d.period = grid.period)
+SELECT CAST(period AS INT) AS period, DATE '2026-01-05' + CAST(period AS INT) AS day,
+       avg(value) AS mean_value, quantile_cont(value, 0.1) AS p10, quantile_cont(value, 0.9) AS p90,
+       avg(contacts) AS mean_contacts
+FROM panel GROUP BY period
+"""
