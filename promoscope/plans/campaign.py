@@ -373,3 +373,18 @@ SELECT CAST(period AS INT) AS period, DATE '2026-01-05' + CAST(period AS INT) AS
        avg(contacts) AS mean_contacts
 FROM panel GROUP BY period
 """
+
+STOCKOUT_RATE_SQL = """
+WITH daily AS (
+  SELECT item_id, sale_date, CAST(sum(units) AS BIGINT) AS units
+  FROM (SELECT DISTINCT * FROM item_demand) GROUP BY item_id, sale_date),
+d AS (SELECT units, avg(units) OVER (PARTITION BY item_id) AS mean FROM daily WHERE units IS NOT NULL),
+offers AS (SELECT offer, CAST(uplift AS DOUBLE) AS uplift
+           FROM (VALUES ('No Offer', 1.0), ('Discount', 1.22), ('Buy One Get One', 1.35)) t(offer, uplift)),
+ratios AS (SELECT CAST(0.85 AS DOUBLE) + i * (CAST(1.45 AS DOUBLE) - CAST(0.85 AS DOUBLE)) / 34 AS ratio
+           FROM range(0, 35) r(i))
+SELECT offer, ratio,
+       avg(CASE WHEN units * uplift > ratio * CAST(1.12 AS DOUBLE) * mean THEN 1.0 ELSE 0.0 END) AS stockout_rate
+FROM d CROSS JOIN offers CROSS JOIN ratios
+GROUP BY offer, ratio
+"""
