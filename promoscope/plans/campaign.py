@@ -388,3 +388,19 @@ SELECT offer, ratio,
 FROM d CROSS JOIN offers CROSS JOIN ratios
 GROUP BY offer, ratio
 """
+
+ASSIGNMENT_AUDIT_SQL = _CLEAN + """,
+base AS (SELECT * FROM clean WHERE recency IS NOT NULL AND history IS NOT NULL AND is_referral IS NOT NULL),
+m AS (SELECT quantile_cont(history, 0.5) AS med FROM base),
+z AS (
+  SELECT offer, 0.45::DOUBLE / (1 + exp(-((0.35::DOUBLE * recency / 12.0::DOUBLE
+                                           + 0.45::DOUBLE * history / (m.med + 1e-6::DOUBLE)
+                                           + 0.2::DOUBLE * is_referral) - 0.55::DOUBLE))) AS p_disc
+  FROM base, m),
+long AS (
+  SELECT offer AS observed_offer, 'Discount' AS rule_offer, p_disc AS p FROM z
+  UNION ALL SELECT offer, 'Buy One Get One', 0.35::DOUBLE FROM z
+  UNION ALL SELECT offer, 'No Offer', 1.0::DOUBLE - p_disc - 0.35::DOUBLE FROM z)
+SELECT observed_offer, rule_offer, count(*) AS n_observed, sum(p) AS expected
+FROM long GROUP BY observed_offer, rule_offer
+"""
