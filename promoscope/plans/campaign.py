@@ -404,3 +404,42 @@ long AS (
 SELECT observed_offer, rule_offer, count(*) AS n_observed, sum(p) AS expected
 FROM long GROUP BY observed_offer, rule_offer
 """
+
+_IMPUTED = _CLEAN + """,
+med AS (
+  SELECT quantile_cont(CAST(recency AS DOUBLE), 0.5) AS recency, quantile_cont(history, 0.5) AS history,
+         quantile_cont(CAST(used_discount AS DOUBLE), 0.5) AS used_discount,
+         quantile_cont(CAST(used_bogo AS DOUBLE), 0.5) AS used_bogo,
+         quantile_cont(CAST(is_referral AS DOUBLE), 0.5) AS is_referral
+  FROM clean),
+top_zip AS (
+  SELECT zip_code FROM clean WHERE zip_code IS NOT NULL
+  GROUP BY zip_code ORDER BY count(*) DESC, zip_code ASC LIMIT 1),
+imputed AS (
+  SELECT c.customer_id,
+         coalesce(CAST(c.recency AS DOUBLE), med.recency) AS recency,
+         coalesce(c.history, med.history) AS history,
+         coalesce(CAST(c.used_discount AS DOUBLE), med.used_discount) AS used_discount,
+         coalesce(CAST(c.used_bogo AS DOUBLE), med.used_bogo) AS used_bogo,
+         coalesce(CAST(c.is_referral AS DOUBLE), med.is_referral) AS is_referral,
+         coalesce(c.zip_code, (SELECT zip_code FROM top_zip)) AS zip_code
+  FROM clean c, med)"""
+
+IMPUTE_SQL = _IMPUTED + """
+SELECT * FROM imputed
+"""
+
+STANDARDIZE_SQL = _IMPUTED + """,
+s AS (
+  SELECT avg(recency) AS m1, stddev_pop(recency) AS s1, avg(history) AS m2, stddev_pop(history) AS s2,
+         avg(used_discount) AS m3, stddev_pop(used_discount) AS s3, avg(used_bogo) AS m4,
+         stddev_pop(used_bogo) AS s4, avg(is_referral) AS m5, stddev_pop(is_referral) AS s5
+  FROM imputed)
+SELECT customer_id,
+       (recency - m1) / CASE WHEN s1 > 0 THEN s1 ELSE 1 END AS recency,
+       (history - m2) / CASE WHEN s2 > 0 THEN s2 ELSE 1 END AS history,
+       (used_discount - m3) / CASE WHEN s3 > 0 THEN s3 ELSE 1 END AS used_discount,
+       (used_bogo - m4) / CASE WHEN s4 > 0 THEN s4 ELSE 1 END AS used_bogo,
+       (is_referral - m5) / CASE WHEN s5 > 0 THEN s5 ELSE 1 END AS is_referral
+FROM imputed, s
+"""
