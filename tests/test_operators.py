@@ -171,3 +171,28 @@ def test_broadcast_only_within_bound(spark):
     assert not hinted(bounded_broadcast(small, max_rows=4))
     for side in (bounded_broadcast(small, max_rows=5), bounded_broadcast(small, max_rows=4)):
         assert big.join(side, "g").count() == 1000
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stratified_split_counts_follow_largest_remainder(spark, folder):
+    from conftest import data_root
+    from promoscope.plans import campaign
+
+    data_dir = f"{data_root()}/{folder}"
+    clean = campaign.load_campaign(spark, data_dir).select("customer_id", "conversion").collect()
+    split = {r["customer_id"]: r["split"] for r in campaign.stratified_split(spark, data_dir).collect()}
+    assert set(split) == {r["customer_id"] for r in clean}
+    n = len(clean)
+    t = math.ceil(0.25 * n)
+    by_class = {}
+    for r in clean:
+        by_class.setdefault(r["conversion"], []).append(r["customer_id"])
+    shares = {c: t * len(ids) / n for c, ids in by_class.items()}
+    want = {c: math.floor(v) for c, v in shares.items()}
+    left = t - sum(want.values())
+    for c in sorted(shares, key=lambda c: (-(shares[c] - math.floor(shares[c])), c))[:left]:
+        want[c] += 1
+    got = {c: sum(split[i] == "test" for i in ids) for c, ids in by_class.items()}
+    assert got == want
+    again = {r["customer_id"]: r["split"] for r in campaign.stratified_split(spark, data_dir).collect()}
+    assert again == split
