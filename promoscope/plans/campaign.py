@@ -443,3 +443,17 @@ SELECT customer_id,
        (is_referral - m5) / CASE WHEN s5 > 0 THEN s5 ELSE 1 END AS is_referral
 FROM imputed, s
 """
+
+ONE_HOT_SQL = _IMPUTED + """
+SELECT i.customer_id,
+       CAST(i.zip_code = 'Rural' AS DOUBLE) AS zip_rural,
+       CAST(i.zip_code = 'Surburban' AS DOUBLE) AS zip_surburban,
+       CAST(i.zip_code = 'Urban' AS DOUBLE) AS zip_urban,
+       CAST(c.offer = 'Buy One Get One' AS DOUBLE) AS offer_bogo,
+       CAST(c.offer = 'Discount' AS DOUBLE) AS offer_discount,
+       CAST(c.offer = 'No Offer' AS DOUBLE) AS offer_none,
+       CAST(c.channel = 'Multichannel' AS DOUBLE) AS channel_multichannel,
+       CAST(c.channel = 'Phone' AS DOUBLE) AS channel_phone,
+       CAST(c.channel = 'Web' AS DOUBLE) AS channel_web
+FROM imputed i JOIN clean c ON c.customer_id = i.customer_id
+"""
