@@ -11,6 +11,7 @@ from promoscope.functions.keyhash import key_uniform
 from promoscope.functions.labels import TREATMENT_LABELS, TREATMENTS, treatment_label
 from promoscope.operators import causal, evaluation, features, latent, models, neighbors, pilot, scoring
 from promoscope.operators.causal import treatment_index
+from promoscope.plans import targeting
 from promoscope.plans.inputs import PREVIOUS_MODEL, clean_customers, weights_table
 from promoscope.session import checkpoint, fresh_dir
 
@@ -187,3 +188,18 @@ def holdout_metrics(scored: DataFrame, model: str) -> DataFrame:
     s = scored.withColumn("model", F.lit(model)).withColumnRenamed("customer_id", "score_id")
     board = evaluation.model_leaderboard(s, "conversion", "score", "model", "score_id")
     return board.select("model", "auc", "brier", "ap", "top5", "top10", "top20")
+
+
+# ------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered as views) for the jobs above.
+# ------------------------------------------------------------------------------------------
+
+SCORE_DECILES_SQL = targeting.SCORED_SQL + """,
+s AS (
+  SELECT customer_id, p AS score FROM scores
+  WHERE arm_offer = offer AND arm_channel = channel AND model_id = 'resp-2025.11' AND p IS NOT NULL),
+edges AS (
+  SELECT DISTINCT unnest(quantile_cont(score, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])) AS e
+  FROM s)
+SELECT customer_id, CAST(greatest(1, (SELECT count(*) FROM edges WHERE e < s.score)) AS INT) AS decile FROM s
+"""
