@@ -219,3 +219,7 @@ SELECT column_name, raw_value,
   count(*) AS n
 FROM long GROUP BY column_name, raw_value
 """
+
+ASSIGN_ROW_ID_SQL = "WITH " + CLEAN_CUSTOMERS_SQL + """
+SELECT customer_id, row_number() OVER (ORDER BY customer_id) - 1 AS row_id FROM clean
+"""
