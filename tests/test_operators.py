@@ -210,3 +210,35 @@ def test_decoded_labels_map_one_to_one(spark, folder):
         pairs = {(r[code], r[label]) for r in rows if r[code] is not None}
         assert all(lab is not None for _, lab in pairs)
         assert len({c for c, _ in pairs}) == len(pairs) == len({lab for _, lab in pairs})
+
+
+def test_bootstrap_weights_sum_to_class_draws(spark, small_dir):
+    from promoscope.operators import features
+    from promoscope.plans import campaign
+
+    clean = campaign.load_campaign(spark, small_dir)
+    cls = {r["customer_id"]: r["conversion"] for r in clean.select("customer_id", "conversion").collect()}
+    neg, posn = sum(1 for v in cls.values() if v == 0), sum(1 for v in cls.values() if v == 1)
+    n = min(15000, neg + posn)
+    n0 = min(neg, n // 2)
+    n1 = min(posn, n - n0)
+    rows = features.bootstrap_resample(clean, replicates=12).collect()
+    assert {r["replicate"] for r in rows} == set(range(12))
+    assert all(r["weight"] >= 1 for r in rows)
+    assert len({(r["replicate"], r["customer_id"]) for r in rows}) == len(rows)
+    for rep in range(12):
+        w = [r for r in rows if r["replicate"] == rep]
+        assert sum(r["weight"] for r in w if cls[r["customer_id"]] == 0) == n0
+        assert sum(r["weight"] for r in w if cls[r["customer_id"]] == 1) == n1
+
+
+def test_folds_are_balanced_within_class(spark, small_dir):
+    from promoscope.plans import campaign
+
+    clean = {r["customer_id"]: r["conversion"]
+             for r in campaign.load_campaign(spark, small_dir).select("customer_id", "conversion").collect()}
+    folds = {r["customer_id"]: r["fold"] for r in campaign.stratified_folds(spark, small_dir).collect()}
+    assert set(folds) == set(clean) and set(folds.values()) <= set(range(5))
+    for c in (0, 1):
+        sizes = [sum(1 for cid, f in folds.items() if f == k and clean[cid] == c) for k in range(5)]
+        assert max(sizes) - min(sizes) <= 1
