@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,11 +64,11 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the working root for one run of a job."""
-    path = f"{work_root(spark)}/{label}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new, unused folder under the working root for one run of a job.
+
+    Spark's writers create it in the file system that the path names.
+    """
+    return f"{work_root(spark)}/{label}/{uuid.uuid4().hex}"
 
 
 def checkpoint(df, spark: SparkSession | None = None):
@@ -77,3 +76,14 @@ def checkpoint(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     work_root(spark)
     return df.checkpoint(eager=True)
+
+
+def stored(df, label: str):
+    """``df`` written as Parquet in the shared folder and read back.
+
+    Like a checkpoint it cuts lineage and survives lost executors, but the columns are
+    compressed and later reads fetch only those they need.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
