@@ -6,8 +6,8 @@ A document's set holds the hashes of its distinct word shingles. Two documents l
 1. Documents with equal sets fall into one class, found by a 64-bit set fingerprint.
 2. Sets that link differ in at most D elements, a bound that follows from their sizes. Each
    set is therefore dealt into more than D parts by its elements' hashes, and linked sets
-   agree in at least one whole part. Classes that share a part's hash may link; all others
-   cannot, so this step loses nothing.
+   agree in whole parts. Classes that share a part's hash may link; all others cannot, so
+   this step loses nothing.
 3. The texts of such classes meet in blocks of a bounded number of shingles. In a block, a
    tree of signatures (token bitmaps OR-combined upwards, with the range of set sizes) is
    traversed against itself. Pairs of nodes whose greatest possible overlap is too small are
@@ -24,6 +24,8 @@ rows keep one output row each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -40,6 +42,8 @@ TIES = 8
 SIGNATURE_WORDS = 64
 FANOUT = 8
 PAIRS_AT_ONCE = 4096
+SLOTS = 1 << 18
+TELLING = 3
 
 
 class Threshold:
@@ -68,7 +72,7 @@ class Threshold:
         return 2 * upper * (self.den - self.num) // (self.den + self.num)
 
 
-def _part_hashes(elements: np.ndarray, low: int, upper: int, rule: Threshold) -> np.ndarray:
+def _part_hashes(elements: np.ndarray, weight: np.ndarray, low: int, upper: int, rule: Threshold) -> np.ndarray:
     """Hashes that two linked sets share at least once, the larger being in the class low..upper."""
     differ = rule.differences(upper)
     mixed = mix(elements + np.uint64(upper))
@@ -77,26 +81,70 @@ def _part_hashes(elements: np.ndarray, low: int, upper: int, rule: Threshold) ->
     if differ == 1:  # one set is the other and one more element
         whole = mixed.sum(dtype=np.uint64)
         return mix(np.append(whole - mixed, whole))
-    spare = 1 + int(2 * differ * np.exp(-low / differ))
+    spare = spare_parts(low, differ)
     parts = differ + 1 + spare
     part = (mixed % np.uint64(parts)).astype(np.int64)
     sums = np.zeros(parts, np.uint64)
     np.add.at(sums, part, mix(mixed))
     hashes = mix(mix(sums + np.uint64(upper)) + np.arange(parts, dtype=np.uint64))
-    filled = np.bincount(part, minlength=parts) > 0
-    # More than ``spare`` parts agree, so an agreeing part is filled unless both sets have more empty parts than that.
-    return hashes[filled] if parts - filled.sum() <= spare else hashes
+    telling = np.bincount(part, weight, minlength=parts) >= TELLING
+    # More than ``spare`` parts agree. Either one of them is telling, or both sets have more vague parts than that.
+    return hashes[telling] if parts - telling.sum() <= spare else hashes
 
 
-def candidate_hashes(elements: np.ndarray, rule: Threshold) -> np.ndarray:
+@lru_cache(maxsize=None)
+def spare_parts(size: int, differ: int) -> int:
+    """How many parts sets of at least ``size`` elements get beyond one more than they can differ in.
+
+    A part is vague if it is empty or holds only one or two common shingles; unrelated texts
+    share such parts. The spare parts are as many as a set seldom has vague ones, so nearly
+    all sets can do without theirs.
+    """
+    for spare in range(1, differ + 1):
+        parts = differ + 1 + spare
+        empty = parts * exp(-size / parts)
+        if 1 + empty + 4 * empty ** 0.5 + parts / 20 <= spare:
+            return spare
+    return 1 + differ // 4
+
+
+def candidate_hashes(elements: np.ndarray, common: np.ndarray, rule: Threshold) -> np.ndarray:
     """Part hashes of one set, for partners of its own class and of the next larger one."""
     if not len(elements):
         return elements
+    weight = np.where(common[(elements % np.uint64(len(common))).astype(np.int64)], 1, TELLING)
     upper = rule.classes(len(elements))
     own = size_class(len(elements), upper)
     low = 1 + (upper[own - 1] if own else 0)
-    return np.concatenate([_part_hashes(elements, low, upper[own], rule),
-                           _part_hashes(elements, upper[own] + 1, upper[own + 1], rule)])
+    return np.concatenate([_part_hashes(elements, weight, low, upper[own], rule),
+                           _part_hashes(elements, weight, upper[own] + 1, upper[own + 1], rule)])
+
+
+def common_shingles(docs: DataFrame, length: int) -> np.ndarray:
+    """Which of ``SLOTS`` hash slots hold a shingle that clearly more texts share than usual.
+
+    Every text is counted. The slots only decide how candidates are sought, never the result.
+    Counts of tasks are added up in groups until few are left for the driver.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, sums = WordHashes(), np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(sums, (shingle_set(hashes.of(split_words(text)), length) % np.uint64(SLOTS)).astype(np.int64), 1)
+        yield pd.DataFrame({"counts": [sums.tobytes()]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"counts": [sum(np.frombuffer(c, np.int64) for c in rows["counts"]).tobytes()]})
+
+    sums = stored(docs.select("text").mapInPandas(count, "counts binary"), "shingle-counts")
+    rows = sums.count()
+    while rows > 64:
+        rows = -(-rows // 32)
+        sums = stored(sums.groupBy(F.pmod(F.xxhash64("counts"), F.lit(rows))).applyInPandas(add, "counts binary"), "shingle-counts")
+    total = sum((np.frombuffer(r[0], np.int64) for r in sums.toLocalIterator()), np.zeros(SLOTS, np.int64))
+    usual = total.mean()
+    return total > 1.5 * usual + 6 * usual ** 0.5 + 4
 
 
 def fingerprint(elements: np.ndarray) -> int:
@@ -105,6 +153,7 @@ def fingerprint(elements: np.ndarray) -> int:
 
 def document_sets(docs: DataFrame, length: int, rule: Threshold) -> DataFrame:
     """(doc_id, size, set_id, parts) per row; a set repeated within a task lists its parts once."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, length))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, seen = WordHashes(), set()
@@ -116,7 +165,7 @@ def document_sets(docs: DataFrame, length: int, rule: Threshold) -> DataFrame:
                 fresh = set_id is not None and set_id not in seen
                 if fresh:
                     seen.add(set_id)
-                rows.append((len(elements), set_id, candidate_hashes(elements, rule).view(np.int64) if fresh else None))
+                rows.append((len(elements), set_id, candidate_hashes(elements, common.value, rule).view(np.int64) if fresh else None))
             out = pd.DataFrame(rows, columns=["size", "set_id", "parts"]).astype({"set_id": "Int64"})
             yield out.assign(doc_id=batch["doc_id"].to_numpy())
 
