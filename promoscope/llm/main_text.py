@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 4000
 TAG_SCORE = -0.2
+# Unwanted words are left out of the text in any case, so they weigh little against a region that goes on behind them.
+UNWANTED_WEIGHT = 0.05
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|title)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"""
                    r"""|<(?P<name>/?[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
 MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
@@ -94,7 +96,8 @@ class RegionModel:
                 continue
             if path not in known:
                 known[path] = self.word_score(path)
-            pieces.append((known[path] * len(text.split()), text, known[path] > 0))
+            weight = known[path] if known[path] > 0 else UNWANTED_WEIGHT * known[path]
+            pieces.append((weight * len(text.split()), text, known[path] > 0))
         best, total, start, region = 0.0, 0.0, 0, (0, 0)
         for i, (score, _, _) in enumerate(pieces):
             if total <= 0:

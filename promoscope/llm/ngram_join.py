@@ -18,7 +18,7 @@ A document's set holds the hashes of its distinct word shingles. Two documents l
    then visit every block as well, so that each pair is either compared or already tied.
 
 Rows with a null, empty or blank text have an empty set and link with nothing. Repeated
-rows keep one output row each.
+rows keep one output row each. Rows without a doc_id belong to no group and are left out.
 """
 
 from __future__ import annotations
@@ -166,10 +166,11 @@ def document_sets(docs: DataFrame, length: int, rule: Threshold) -> DataFrame:
                 if fresh:
                     seen.add(set_id)
                 rows.append((len(elements), set_id, candidate_hashes(elements, common.value, rule).view(np.int64) if fresh else None))
-            out = pd.DataFrame(rows, columns=["size", "set_id", "parts"]).astype({"set_id": "Int64"})
-            yield out.assign(doc_id=batch["doc_id"].to_numpy())
+            sizes, ids, parts = zip(*rows, strict=True) if rows else ((), (), ())
+            # A nullable integer column keeps all 64 bits next to nulls.
+            yield pd.DataFrame({"size": sizes, "set_id": pd.array(ids, "Int64"), "parts": pd.Series(parts, dtype=object), "doc_id": batch["doc_id"]})
 
-    return docs.select("doc_id", "text").mapInPandas(read, "size long, set_id long, parts array<long>, doc_id long")
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(read, "doc_id long, size long, set_id long, parts array<long>")
 
 
 class SignatureTree:
@@ -336,14 +337,15 @@ def jaccard_groups(docs: DataFrame, length: int = 5, num: int = 80, den: int = 1
 def drop_near_copies(docs: DataFrame, length: int = 5, num: int = 80, den: int = 100) -> DataFrame:
     """``docs`` with one document of each group of linked documents, the one with the smallest doc_id.
 
-    Documents without words stay. Rows that repeat a doc_id and text stay once.
+    Documents without words or without a doc_id stay. Rows that repeat a doc_id and text stay once.
     """
     groups = stored(jaccard_groups(docs, length, num, den), "ngram-groups")
-    ids = groups.groupBy("doc_id").agg(F.max(F.col("component_id") == F.col("doc_id")).alias("stays"), F.count(F.lit(1)).alias("n"))
-    changed = stored(ids.where("not stays or n > 1"), "ngram-changed")
+    ids = groups.groupBy("doc_id").agg(F.max(F.col("component_id") == F.col("doc_id")).alias("_stays"), F.count(F.lit(1)).alias("_rows"))
+    changed = stored(ids.where("not _stays or _rows > 1"), "ngram-changed")
     listed = build_bloom(changed.select(F.xxhash64("doc_id").alias("h")), "h")
-    flagged = docs.withColumn("_listed", might_contain(docs.sparkSession, listed, F.xxhash64("doc_id")))
-    checked = flagged.where("_listed").join(changed, "doc_id", "left").where("stays is null or stays")
-    repeated = checked.where("n > 1").dropDuplicates(["doc_id", "text"])
-    kept = flagged.where("not _listed").select(*docs.columns)
-    return kept.unionByName(checked.where("n is null or n = 1").select(*docs.columns)).unionByName(repeated.select(*docs.columns))
+    flagged = docs.withColumn("_listed", F.col("doc_id").isNotNull() & might_contain(docs.sparkSession, listed, F.xxhash64("doc_id")))
+    checked = flagged.where("_listed").join(changed, "doc_id", "left").where("_stays is null or _stays")
+    kept = [flagged.where("not _listed"), checked.where("_rows is null or _rows = 1"),
+            checked.where("_rows > 1").dropDuplicates(["doc_id", "text"])]
+    kept = [rows.select(*docs.columns) for rows in kept]
+    return kept[0].unionByName(kept[1]).unionByName(kept[2])
