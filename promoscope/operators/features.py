@@ -16,42 +16,17 @@ from promoscope.operators.ordered import exact_quantiles, ordered_positions
 from promoscope.operators.sampling import top_n_per_group
 from promoscope.sources.campaign import NUMERIC_COVARIATES, REQUIRED_COLUMNS
 
-# Display labels in the report language (Japanese), keyed by canonical label.
-OFFER_DISPLAY = {"Discount": "割引", "Buy One Get One": "1つ買うと1つ無料", "No Offer": "オファーなし"}
-CHANNEL_DISPLAY = {"Web": "Web", "Phone": "電話", "Multichannel": "マルチチャネル"}
-ZIP_DISPLAY = {"Urban": "都市", "Surburban": "郊外", "Rural": "農村"}
-CONVERSION_DISPLAY = {0: "未購入", 1: "購入"}
-YES_NO_DISPLAY = {0: "なし", 1: "あり"}
-
-
-def _lookup(mapping: dict, col: str, keep_unmapped: bool) -> Column:
-    expr = None
-    for k, v in mapping.items():
-        cond = F.col(col) == F.lit(k)
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-    return expr.otherwise(F.col(col).cast("string") if keep_unmapped else F.lit(None))
-
-
-def decode_labels(df: DataFrame) -> DataFrame:
-    """Adds seven display columns; an unmapped category keeps its own value."""
-    return df.select(
-        "*",
-        _lookup(CONVERSION_DISPLAY, "conversion", False).alias("conversion_label"),
-        _lookup(OFFER_DISPLAY, "offer", True).alias("offer_label"),
-        _lookup(CHANNEL_DISPLAY, "channel", True).alias("channel_label"),
-        _lookup(ZIP_DISPLAY, "zip_code", True).alias("zip_label"),
-        _lookup(YES_NO_DISPLAY, "is_referral", False).alias("referral_label"),
-        _lookup(YES_NO_DISPLAY, "used_discount", False).alias("used_discount_label"),
-        _lookup(YES_NO_DISPLAY, "used_bogo", False).alias("used_bogo_label"),
-    )
-
+def decode_labels(df: DataFrame, labels: dict[str, dict]) -> DataFrame:
+    """Adds a column ``<column>_label`` for each column named in ``labels``.
 
-def joint_treatment(clean: DataFrame) -> DataFrame:
-    """Treatment label 'offer | channel' and its two parts split back."""
-    t = clean.select("customer_id", treatment_label().alias("treatment"))
-    offer, channel = split_treatment("treatment")
-    return t.select("customer_id", "treatment", offer.alias("offer_part"),
-                    channel.alias("channel_part"))
+    ``labels`` maps a column's codes to what a report shows for them, in whatever language
+    it is written. A code without an entry keeps its own value as text; null stays null.
+    """
+    shown = {}
+    for column, names in labels.items():
+        text = F.col(column).cast("string")
+        shown[f"{column}_label"] = F.coalesce(*[F.when(F.col(column) == F.lit(code), F.lit(name)) for code, name in names.items()], text)
+    return df.withColumns(shown)
 
 
 def impute_values(clean: DataFrame) -> dict:
@@ -128,12 +103,12 @@ def feature_matrix(clean: DataFrame) -> DataFrame:
     """Three feature arrays per customer: base (8), full (14) and outcome (17).
 
     Medians, modes, means and standard deviations are fitted once over all rows and
-    applied in one projection.
+    applied in one projection. A covariate without any value is 0 for everyone.
     """
     fill = impute_values(clean)
     imputed = impute(clean, fill)
     params = standardize_params(imputed)
-    z = [((F.coalesce(F.col(c).cast("double"), F.lit(fill[c])) - F.lit(m)) / F.lit(s))
+    z = [((F.coalesce(F.col(c).cast("double"), F.lit(fill.get(c, m))) - F.lit(m)) / F.lit(s))
          for c, (m, s) in params.items()]
     zip_filled = F.coalesce(F.col("zip_code"), F.lit(fill["zip_code"]))
     zip_ind = [F.when(zip_filled == F.lit(lv), 1.0).otherwise(0.0) for lv in ZIP_LEVELS]

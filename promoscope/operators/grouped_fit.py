@@ -76,13 +76,21 @@ def _partial_sums(params: dict, n_classes: int, d: int):
     return run
 
 
+def _add_vectors(rows: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"replicate": rows["replicate"].iloc[:1], "v": [np.sum(np.stack(rows["v"].to_list()), axis=0)]})
+
+
 def grouped_logistic(rows: DataFrame, features: str, label: str, n_features: int, start: dict,
-                     n_classes: int = 0, max_iter: int = 12, tol: float = 1e-7, max_step: float = 2.0) -> dict:
+                     n_classes: int = 0, tol: float = 1e-7) -> dict:
     """Fits one model per replicate. ``rows`` has columns replicate, ``features``
     (array<double>), ``label`` and w (the replicate weight). ``n_classes`` 0 means a
     binary model; otherwise a multinomial one over labels 0..n_classes-1. ``start``
     maps each replicate to its starting coefficients (intercept first). Returns the
-    fitted coefficients per replicate."""
+    fitted coefficients per replicate.
+
+    Newton steps are halved while they would raise the penalised loss, and every replicate
+    goes on until its step is below ``tol``. The loss is convex, so this ends; a replicate
+    whose step shrinks to nothing first is an error that names it."""
     d = n_features + 1
     k = max(n_classes, 1)
     size = k * d
@@ -92,25 +100,30 @@ def grouped_logistic(rows: DataFrame, features: str, label: str, n_features: int
     for c in range(k):
         penalty[c * d] = 1e-9
     width = size + size * size + 2
-    for _ in range(max_iter):
-        parts = data.mapInPandas(_partial_sums(params, n_classes, d), "replicate int, v array<double>")
-        # Partial vectors per replicate are added element-wise inside Spark; each replicate
-        # contributes at most one vector per task.
-        summed = parts.groupBy("replicate").agg(F.aggregate(
-            F.collect_list("v"), F.array_repeat(F.lit(0.0), width),
-            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("v")).toPandas()
-        step_max = 0.0
-        for r, vec in zip(summed["replicate"], summed["v"]):
+    accepted: dict[int, tuple] = {}  # replicate: (coefficients, loss, step, share of the step tried)
+    going = set(params)
+    while going:
+        tried = {r: params[r] for r in going}
+        parts = data.where(F.col("replicate").isin(sorted(going))).mapInPandas(
+            _partial_sums(tried, n_classes, d), "replicate int, v array<double>")
+        summed = parts.groupBy("replicate").applyInPandas(_add_vectors, "replicate int, v array<double>").toPandas()
+        going &= set(summed["replicate"])
+        for r, vec in zip(summed["replicate"].tolist(), summed["v"], strict=True):
             vec = np.asarray(vec, dtype=float)
-            g = vec[:size] + penalty * params[int(r)]
+            loss = float(vec[width - 1] + 0.5 * np.sum(penalty * params[r] ** 2))
+            if r in accepted and loss > accepted[r][1] + 1e-10 * abs(accepted[r][1]):
+                start_at, before, step, share = accepted[r]
+                if share < 1e-9:
+                    raise RuntimeError(f"the fit of replicate {r} did not converge")
+                accepted[r] = (start_at, before, step, share / 2)
+                params[r] = start_at - step * share / 2
+                continue
+            g = vec[:size] + penalty * params[r]
             h = vec[size:size + size * size].reshape(size, size) + np.diag(penalty)
             step = np.linalg.lstsq(h, g, rcond=None)[0]
-            biggest = float(np.max(np.abs(step))) if step.size else 0.0
-            if biggest > max_step:
-                step = step * (max_step / biggest)
-            params[int(r)] = params[int(r)] - step
-            step_max = max(step_max, min(biggest, max_step))
-        if step_max < tol:
-            break
+            accepted[r] = (params[r], loss, step, 1.0)
+            params[r] = params[r] - step
+            if np.max(np.abs(step), initial=0.0) < tol:
+                going.discard(r)
     data.unpersist()
     return params

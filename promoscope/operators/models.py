@@ -33,6 +33,13 @@ def _vectors(df: DataFrame, features: str) -> DataFrame:
     return df.withColumn("_features", array_to_vector(F.col(features)))
 
 
+def _converged(model):
+    """The fitted model; an error if it used up its iterations before reaching the tolerance."""
+    if model.hasSummary and model.summary.totalIterations >= MAX_ITER:
+        raise RuntimeError(f"logistic regression did not converge in {MAX_ITER} iterations")
+    return model
+
+
 def fit_logistic(df: DataFrame, features: str, label: str, reg: float, weight: str | None = None) -> dict:
     """Binary L2 logistic regression; returns {'intercept': b0, 'coef': np.ndarray}."""
     lr = LogisticRegression(featuresCol="_features", labelCol=label, regParam=float(reg), elasticNetParam=0.0,
@@ -42,7 +49,7 @@ def fit_logistic(df: DataFrame, features: str, label: str, reg: float, weight: s
         lr.setWeightCol(weight)
     data = _vectors(df, features).select("_features", F.col(label).cast("double").alias(label),
                                           *([weight] if weight else []))
-    m = lr.fit(data)
+    m = _converged(lr.fit(data))
     return {"intercept": float(m.intercept), "coef": np.array(m.coefficients.toArray())}
 
 
@@ -53,7 +60,7 @@ def fit_multinomial(df: DataFrame, features: str, label: str, reg: float, n_clas
                             standardization=False, fitIntercept=True, maxIter=MAX_ITER, tol=TOL,
                             family="multinomial")
     data = _vectors(df, features).select("_features", F.col(label).cast("double").alias(label))
-    m = lr.fit(data)
+    m = _converged(lr.fit(data))
     coef = np.array(m.coefficientMatrix.toArray())
     icpt = np.array(m.interceptVector.toArray())
     if coef.shape[0] < n_classes:
@@ -108,7 +115,8 @@ def fit_gbt(df: DataFrame, features: str, label: str, validation: str, max_depth
     """Gradient-boosted trees on log loss with early stopping on a validation flag column."""
     gbt = GBTClassifier(featuresCol="_features", labelCol=label, maxDepth=max_depth, stepSize=step,
                         maxIter=max_iter, lossType="logistic", validationIndicatorCol=validation,
-                        validationTol=1e-4, seed=seed, maxBins=64)
+                        validationTol=1e-4, seed=seed, maxBins=64,
+                        minWeightFractionPerNode=0.06, subsamplingRate=0.6)
     data = _vectors(df, features).select("_features", F.col(label).cast("double").alias(label),
                                           F.col(validation).cast("boolean").alias(validation))
     return gbt.fit(data)

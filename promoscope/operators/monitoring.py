@@ -130,7 +130,8 @@ def ks_drift(scored: DataFrame, week_col: str = "week", features=DRIFT_FEATURES)
     Counts per (feature, week, value) and per (feature, value) for the baseline; the
     distribution functions are running sums per (feature, week) over distinct values,
     and the largest gap is taken over the union of both value sets. Running sums come
-    from a distributed ordered scan over distinct values, never a single-task window."""
+    from a distributed ordered scan over distinct values, never a single-task window. The
+    distance is null when the log has no baseline week."""
     long = _feature_long(scored, week_col, features)
     wk = long.groupBy("feature", week_col, "v").agg(F.count(F.lit(1)).alias("c"))
     bs = long.filter(is_baseline(F.col(week_col))).groupBy("feature", "v").agg(F.count(F.lit(1)).alias("bc"))
@@ -143,7 +144,7 @@ def ks_drift(scored: DataFrame, week_col: str = "week", features=DRIFT_FEATURES)
     ranked = ordered_positions(pts, ["feature", week_col], [F.col("v").asc()], sum_cols=["c", "bc"])
     tot = ranked.groupBy("feature", week_col).agg(F.sum("c").alias("n"), F.sum("bc").alias("bn"))
     j = ranked.join(tot, ["feature", week_col], "inner")
-    gap = F.abs(F.col("_cum_c") / F.col("n") - F.col("_cum_bc") / F.col("bn"))
+    gap = F.abs(F.col("_cum_c") / F.col("n") - F.try_divide("_cum_bc", "bn"))
     out = j.groupBy("feature", week_col).agg(F.first("n").alias("n"), F.max(gap).alias("ks"))
     return out.select("feature", F.col(week_col).alias("week"), F.col("n").cast("bigint"), "ks")
 

@@ -365,7 +365,7 @@ def reprice_scenarios(stored_low_cost: DataFrame, scenarios: list[Scenario],
 
 
 def constrained_targets(best: DataFrame, max_contacts: int = 20000, budget: float = 5_000_000.0,
-                        channel_caps: dict | None = None, max_rounds: int = 10000) -> DataFrame:
+                        channel_caps: dict | None = None) -> DataFrame:
     """Greedy selection by falling profit under a contact limit, a spend budget (in
     history units) and optional per-channel caps; a customer who no longer fits is
     skipped and the walk goes on.
@@ -373,12 +373,13 @@ def constrained_targets(best: DataFrame, max_contacts: int = 20000, budget: floa
     Rounds of a distributed ordered scan reproduce the sequential walk exactly: drop
     candidates that can no longer fit, take running totals in profit order, accept
     every candidate before the first one that breaks a limit, lower the limits and
-    repeat with the candidates after it. Spend is summed as a decimal. Input columns:
+    repeat with the candidates after it. Every round accepts or drops a candidate, so the
+    walk ends. Spend is summed as a decimal with ten places. Input columns:
     customer_id, expected_profit, history, recommend_channel.
     """
     caps = dict(channel_caps or {})
     spark = best.sparkSession
-    dec = "decimal(38,2)"
+    dec = "decimal(28,10)"
     base = best.select("customer_id", "expected_profit", "history", "recommend_channel")
     neg = base.filter(F.col("history") < 0).limit(1).count()
     if neg:
@@ -390,11 +391,7 @@ def constrained_targets(best: DataFrame, max_contacts: int = 20000, budget: floa
     from decimal import Decimal
     budget_left = Decimal(str(budget))
     selected = []
-    rounds = 0
     while contacts_left > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("constrained selection did not finish within the round limit")
         fit = cand.filter(F.col("_h") <= F.lit(budget_left).cast(dec))
         for ch, cap in caps.items():
             if cap <= 0:

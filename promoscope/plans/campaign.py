@@ -34,8 +34,21 @@ def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign.category_domains(raw_customers(spark, data_dir))
 
 
-def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.decode_labels(clean_customers(spark, data_dir))
+# What reports show for codes and labels; pass another mapping for another language.
+REPORT_LABELS = {
+    "conversion": {0: "did not buy", 1: "bought"},
+    "offer": {"Discount": "price cut", "Buy One Get One": "second item free", "No Offer": "control group"},
+    "channel": {"Web": "website", "Phone": "call", "Multichannel": "website and call"},
+    "zip_code": {"Urban": "city", "Surburban": "suburb", "Rural": "countryside"},
+    "is_referral": {0: "came alone", 1: "was referred"},
+    "used_discount": {0: "never used a discount", 1: "used a discount"},
+    "used_bogo": {0: "never used a free item", 1: "used a free item"},
+}
+
+
+def decode_labels(spark: SparkSession, data_dir: str, labels: dict[str, dict] = REPORT_LABELS) -> DataFrame:
+    """Clean customers with a display column for each code."""
+    return features.decode_labels(clean_customers(spark, data_dir), labels)
 
 
 def joint_treatment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ jobs, and the whole campaign and pilot runs that write every table they produce.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.operators import causal, describe, features, inference, models, pilot, policy, scoring
@@ -105,10 +105,9 @@ def _run_steps(spark: SparkSession, data_dir: str, label: str, steps) -> DataFra
     rows = []
     for name, job in steps:
         path = f"{out}/{name}"
-        df = job(spark, data_dir)
-        df.write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).count()
-        rows.append((name, "parquet", path, n, n))
+        written = Observation()
+        job(spark, data_dir).observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        rows.append((name, "parquet", path, written.get["n"], spark.read.parquet(path).count()))
     return _written(spark, rows)
 
 

@@ -206,7 +206,7 @@ def test_decoded_labels_map_one_to_one(spark, folder):
     rows = campaign.decode_labels(spark, f"{data_root()}/{folder}").collect()
     assert rows and len(rows) == campaign.load_campaign(spark, f"{data_root()}/{folder}").count()
     for code, label in (("offer", "offer_label"), ("channel", "channel_label"), ("conversion", "conversion_label"),
-                        ("is_referral", "referral_label")):
+                        ("is_referral", "is_referral_label")):
         pairs = {(r[code], r[label]) for r in rows if r[code] is not None}
         assert all(lab is not None for _, lab in pairs)
         assert len({c for c, _ in pairs}) == len(pairs) == len({lab for _, lab in pairs})
