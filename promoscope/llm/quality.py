@@ -29,20 +29,27 @@ TRAINING_TASKS = 4
 RUNS = re.compile(r"([^\W\d_]+)|\d+")
 
 
+def _run_shape(letters: str | None) -> str:
+    """``A`` for a run of capitals, ``a`` for other letters, ``0`` for digits (no letters)."""
+    return "0" if not letters else "A" if len(letters) > 1 and letters.isupper() else "a"
+
+
 class Terms(dict):
-    """Two rows of the vector table for each word: its own and its shape's."""
+    """Two rows of the vector table for each word, its own and its shape's, packed into one number."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
-        if len(self) > 200_000:
+    def __missing__(self, word: str) -> int:
+        if len(self) > 400_000:
             self.clear()
-        shape = RUNS.sub(lambda run: "0" if not run[1] else "A" if len(run[1]) > 1 and run[1].isupper() else "a", word)
-        pair = self[word] = (xxhash.xxh3_64_intdigest(word) % TERMS, TERMS + xxhash.xxh3_64_intdigest(shape) % TERMS)
+        # Most words are letters only; their shape needs no search for runs.
+        shape = _run_shape(word) if word.isalpha() else RUNS.sub(lambda run: _run_shape(run[1]), word)
+        pair = self[word] = xxhash.xxh3_64_intdigest(word) % TERMS * TERMS + xxhash.xxh3_64_intdigest(shape) % TERMS
         return pair
 
     def of(self, text: str | None) -> np.ndarray:
         """Rows (words x 2) of a whole text."""
         words = text.split() if text else []
-        return np.array([self[w] for w in words], np.int32).reshape(-1, 2)
+        pairs = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.column_stack([pairs // TERMS, TERMS + pairs % TERMS])
 
 
 def index_vectors() -> np.ndarray:
