@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promoscope.llm.words import mix
+from promoscope.session import stored
 
 TERMS = 1 << 14
 DIMENSIONS = 96
@@ -133,7 +134,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     if rows > sample_rows:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(rows)) < F.lit(sample_rows))
     # The sample is bounded by its parameter, so it may go to every task that reads the texts.
-    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").repartition(TRAINING_TASKS, "doc_id")
+    # Those are read once; a fixed number of tasks then learns from the stored sample side by side.
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "quality-sample").coalesce(TRAINING_TASKS)
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         terms, index, sums = Terms(), index_vectors(), np.zeros((2 * TERMS, DIMENSIONS), np.float32)
@@ -153,7 +155,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
         yield pd.DataFrame({"sums": [sums.tobytes()]})
 
     vectors = np.zeros((2 * TERMS, DIMENSIONS), np.float32)
-    for row in sample.select("text").mapInPandas(neighbours, "sums binary").toLocalIterator():
+    for row in sample.select("text").mapInPandas(neighbours, "sums binary").collect():
         vectors += np.frombuffer(row[0], np.float32).reshape(vectors.shape)
     vectors = vectors + index_vectors()
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
