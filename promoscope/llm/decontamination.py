@@ -207,4 +207,5 @@ def _search(shared):
                 out.append([{"item_id": i, "cosine": c, "share": s} for b in blocks if words for i, c, s in find_passages(words, hashed, b, rare)])
             yield pd.Series(out, dtype=object)
 
-    return search
+    # Not repeated where a plan uses its result twice.
+    return search.asNondeterministic()
