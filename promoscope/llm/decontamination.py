@@ -22,25 +22,26 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promoscope.llm.words import WordHashes
+from promoscope.llm.words import hash_words
 from promoscope.session import stored
 
 BLOCK_PASSAGES = 256
 RANK = 256
 LOAD_PASSAGES = 1024
 WINDOW, STRIDE = 32, 8
+WINDOWS_AT_ONCE = 64
 COSINE_SHARE = 0.5
 COPY_SHARE = 0.7
 PARAPHRASE_SHARE = 0.55
 ANSWER_WORDS = 5
 LEAKS = "array<struct<item_id:bigint,cosine:double,share:double>>"
-STRIP = b".,;:!?\"'()[]{}*"
+PUNCTUATION = b".,;:!?\"'()[]{}*"
+PARTED = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    """Lower-cased words of a text without surrounding punctuation."""
-    words = (text or "").lower().encode("utf-8", "replace").split()
-    return [w for w in (word.strip(STRIP) for word in words) if w]
+    """Lower-cased words of a text, parted by white space and punctuation."""
+    return (text or "").lower().encode("utf-8", "replace").translate(PARTED).split()
 
 
 def common_subsequence(a: list, b: list) -> int:
@@ -73,10 +74,10 @@ def document_frequencies(docs: DataFrame, wanted: np.ndarray) -> tuple[np.ndarra
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, sums, n = WordHashes(), np.zeros(len(shared.value), np.int64), 0
+        sums, n = np.zeros(len(shared.value), np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                place, known = _places(hashes.of(list(set(plain_words(text)))), shared.value)
+                place, known = _places(hash_words(list(set(plain_words(text)))), shared.value)
                 sums[place[known]] += 1
                 n += 1
         used = np.flatnonzero(sums)
@@ -100,23 +101,22 @@ class PassageBlock:
     """Passages of one latent space.
 
     ``vocabulary`` holds the sorted hashes of their words, ``weights`` the words' inverse
-    document frequencies, ``projection`` the latent vector of each word's occurrence,
-    ``items`` the passages' unit vectors, and ``least`` the cosine that each asks for.
+    document frequencies, ``likeness`` what one occurrence of each word adds to the latent
+    inner product with each passage (words x passages), and ``least`` the cosine that each
+    passage asks for.
     """
 
     vocabulary: np.ndarray
     weights: np.ndarray
-    projection: np.ndarray
-    items: np.ndarray
+    likeness: np.ndarray
     least: np.ndarray
     item_ids: list[int]
-    texts: list[list[bytes]]
+    texts: list[list[int]]
 
 
-def latent_block(item_ids: list[int], texts: list[list[bytes]], vocabulary: np.ndarray, weights: np.ndarray) -> PassageBlock:
+def latent_block(item_ids: list[int], texts: list[np.ndarray], vocabulary: np.ndarray, weights: np.ndarray) -> PassageBlock:
     """The latent space of up to ``BLOCK_PASSAGES`` passages."""
-    hashes = WordHashes()
-    rows = [_places(hashes.of(t), vocabulary)[0] for t in texts]
+    rows = [_places(t, vocabulary)[0] for t in texts]
     own = np.unique(np.concatenate(rows))
     matrix = np.zeros((len(texts), len(own)))
     for row, places in zip(matrix, rows, strict=True):
@@ -125,12 +125,14 @@ def latent_block(item_ids: list[int], texts: list[list[bytes]], vocabulary: np.n
     space = randomised_svd(matrix, RANK)
     length = np.array([len(t) for t in texts])
     least = COSINE_SHARE * np.sqrt(np.minimum(length, WINDOW) / np.maximum(length, WINDOW))
-    return PassageBlock(vocabulary[own], weights[own].astype(np.float32), (space * weights[own][:, None]).astype(np.float32),
-                        (matrix @ space).astype(np.float32), least, item_ids, texts)
+    return PassageBlock(vocabulary[own], weights[own].astype(np.float32), ((space * weights[own][:, None]) @ (matrix @ space).T).astype(np.float32), least, item_ids, [t.tolist() for t in texts])
 
 
-def confirm(passage: list[bytes], around: list[bytes]) -> float:
+def confirm(passage: list[int], around: list[int]) -> float:
     """Share of the passage's words found in order in ``around``; 0 if too few for a leak."""
+    # Words that are there in any order bound those that are there in the passage's order.
+    if sum(map(set(around).__contains__, passage)) < min(COPY_SHARE, PARAPHRASE_SHARE) * len(passage):
+        return 0.0
     share = common_subsequence(passage, around) / len(passage)
     if share >= COPY_SHARE:
         return share
@@ -140,27 +142,38 @@ def confirm(passage: list[bytes], around: list[bytes]) -> float:
     return 0.0
 
 
-def find_passages(words: list[bytes], hashed: np.ndarray, block: PassageBlock, rare: float) -> list[tuple[int, float, float]]:
+def latent_products(place: np.ndarray, known: np.ndarray, block: PassageBlock, first: int, last: int) -> np.ndarray:
+    """Latent inner products of the windows from ``first`` to before ``last`` with every passage."""
+    words = slice(first * STRIDE, (last - 1) * STRIDE + WINDOW)
+    spots = np.flatnonzero(known[words])
+    steps = np.zeros((last - first + WINDOW // STRIDE - 1, len(block.least)), np.float32)
+    if len(spots):
+        used, starts = np.unique(spots // STRIDE, return_index=True)
+        steps[used] = np.add.reduceat(block.likeness[place[words][spots]], starts)
+    return sum(steps[i:i + last - first] for i in range(WINDOW // STRIDE))
+
+
+def find_passages(words: np.ndarray, block: PassageBlock, rare: float) -> list[tuple[int, float, float]]:
     """(item_id, cosine, share) of each passage of the block that the document holds."""
-    place, known = _places(hashed, block.vocabulary)
+    place, known = _places(words, block.vocabulary)
     weight = np.where(known, block.weights[place], rare).astype(np.float64) ** 2
     starts = np.arange(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)
     ends = np.minimum(starts + WINDOW, len(words))
     norm, shared = (np.concatenate([[0.0], np.cumsum(w)]) for w in (weight, weight * known))
     norm, shared = norm[ends] - norm[starts], shared[ends] - shared[starts]
     # The words that a window shares with the passages bound its cosine with any of them.
-    hopeful = np.flatnonzero(shared >= block.least.min() ** 2 * np.maximum(norm, 1e-12))
+    hopeful = shared >= block.least.min() ** 2 * np.maximum(norm, 1e-12)
     found = {}
-    for part in np.array_split(hopeful, len(hopeful) // 256 + 1):
-        if not len(part):
+    for first in range(0, len(starts), WINDOWS_AT_ONCE):
+        last = min(first + WINDOWS_AT_ONCE, len(starts))
+        if not hopeful[first:last].any():
             continue
-        latent = np.stack([block.projection[place[a:b][known[a:b]]].sum(axis=0) for a, b in zip(starts[part], ends[part], strict=True)])
-        cosine = latent @ block.items.T / np.sqrt(norm[part])[:, None]
+        cosine = latent_products(place, known, block, first, last) / np.sqrt(np.maximum(norm[first:last], 1e-12))[:, None]
         for window, item in np.argwhere(cosine >= block.least):
             if item not in found:
                 passage = block.texts[item]
-                a, b = starts[part[window]], ends[part[window]]
-                share = confirm(passage, words[max(0, a - len(passage)):b + len(passage)])
+                a, b = starts[first + window], ends[first + window]
+                share = confirm(passage, words[max(0, a - len(passage)):b + len(passage)].tolist())
                 if share:
                     found[item] = (block.item_ids[item], float(cosine[window, item]), share)
     return list(found.values())
@@ -178,12 +191,11 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     out = docs.withColumn("leaks", F.array().cast(LEAKS))
     for load in range(loads):
         rows = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(loads)) == load).orderBy("item_id", "text").collect()
-        texts = [(r["item_id"], plain_words(r["text"])) for r in rows]
-        texts = [(i, t) for i, t in texts if t]
+        texts = [(r["item_id"], hash_words(plain_words(r["text"]))) for r in rows]
+        texts = [(i, t) for i, t in texts if len(t)]
         if not texts:
             continue
-        hashes = WordHashes()
-        vocabulary = np.unique(np.concatenate([hashes.of(t) for _, t in texts]))
+        vocabulary = np.unique(np.concatenate([t for _, t in texts]))
         counts, n_docs = document_frequencies(docs, vocabulary)
         weights = np.log((n_docs + 1) / (counts + 1)) + 0.01
         blocks = [texts[i:i + BLOCK_PASSAGES] for i in range(0, len(texts), BLOCK_PASSAGES)]
@@ -197,14 +209,12 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _search(shared):
     @F.pandas_udf(LEAKS)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
         blocks, rare = shared.value
         for texts in batches:
             out = []
             for text in texts:
-                words = plain_words(text)
-                hashed = hashes.of(words)
-                out.append([{"item_id": i, "cosine": c, "share": s} for b in blocks if words for i, c, s in find_passages(words, hashed, b, rare)])
+                words = hash_words(plain_words(text))
+                out.append([{"item_id": i, "cosine": c, "share": s} for b in blocks if len(words) for i, c, s in find_passages(words, b, rare)])
             yield pd.Series(out, dtype=object)
 
     # Not repeated where a plan uses its result twice.

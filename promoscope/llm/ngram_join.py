@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from promoscope.llm.bloom import build_bloom, might_contain
 from promoscope.llm.components import connected_components
-from promoscope.llm.words import WordHashes, mix, shingle_set, size_class, split_words
+from promoscope.llm.words import hash_words, mix, shingle_set, size_class, split_words
 from promoscope.session import stored
 
 BLOCK_SHINGLES = 600_000
@@ -128,10 +128,10 @@ def common_shingles(docs: DataFrame, length: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, sums = WordHashes(), np.zeros(SLOTS, np.int64)
+        sums = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(sums, (shingle_set(hashes.of(split_words(text)), length) % np.uint64(SLOTS)).astype(np.int64), 1)
+                np.add.at(sums, (shingle_set(hash_words(split_words(text)), length) % np.uint64(SLOTS)).astype(np.int64), 1)
         yield pd.DataFrame({"counts": [sums.tobytes()]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
@@ -156,11 +156,11 @@ def document_sets(docs: DataFrame, length: int, rule: Threshold) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, length))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, seen = WordHashes(), set()
+        seen = set()
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                elements = shingle_set(hashes.of(split_words(text)), length)
+                elements = shingle_set(hash_words(split_words(text)), length)
                 set_id = fingerprint(elements) if len(elements) else None
                 fresh = set_id is not None and set_id not in seen
                 if fresh:
@@ -254,9 +254,8 @@ def _link_blocks(texts: DataFrame, length: int, rule: Threshold) -> DataFrame:
     """Edges (a, b) between the groups of ``texts`` (block, near, text, set_id, grp) that link."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = WordHashes()
         rows = rows.drop_duplicates("set_id").sort_values(["near", "set_id"])
-        sets = [shingle_set(hashes.of(split_words(t)), length) for t in rows["text"]]
+        sets = [shingle_set(hash_words(split_words(t)), length) for t in rows["text"]]
         right = np.array([len(s) > 0 and fingerprint(s) == i for s, i in zip(sets, rows["set_id"], strict=True)], bool)
         before = rows["grp"].to_numpy(np.int64)[right]
         after = link_groups([s for s, r in zip(sets, right, strict=True) if r], before, rule)
