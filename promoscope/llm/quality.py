@@ -27,6 +27,7 @@ TERMS = 1 << 14
 DIMENSIONS = 96
 SAMPLE_ROWS = 12_000
 TRAINING_TASKS = 4
+WORDS_AT_ONCE = 1 << 15
 RUNS = re.compile(r"([^\W\d_]+)|\d+")
 
 
@@ -63,11 +64,16 @@ def index_vectors() -> np.ndarray:
     return out
 
 
+def slices(rows: np.ndarray) -> list[np.ndarray]:
+    """``rows`` in parts of bounded length, so that a very long text needs little memory."""
+    return [rows[i:i + WORDS_AT_ONCE] for i in range(0, len(rows), WORDS_AT_ONCE)]
+
+
 def pool(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Mean vectors of a document's words and of their shapes, side by side; zeros for a text without words."""
     if not len(rows):
         return np.zeros(2 * DIMENSIONS, np.float32)
-    return np.concatenate([vectors[rows[:, 0]].mean(axis=0), vectors[rows[:, 1]].mean(axis=0)])
+    return sum(vectors[part].sum(axis=0).ravel() for part in slices(rows)) / np.float32(len(rows))
 
 
 @dataclass
@@ -140,8 +146,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         terms, index, sums = Terms(), index_vectors(), np.zeros((2 * TERMS, DIMENSIONS), np.float32)
         for batch in batches:
-            for text in batch["text"]:
-                found = terms.of(text)
+            for found in (part for text in batch["text"] for part in slices(terms.of(text))):
                 own = index[found[:, 0]] + index[found[:, 1]]
                 around = np.zeros_like(own)
                 for gap in (1, 2):
@@ -149,9 +154,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
                     around[:-gap] += own[gap:]
                 for column in (0, 1):
                     order = np.argsort(found[:, column], kind="stable")
-                    if len(order):
-                        key, start = np.unique(found[order, column], return_index=True)
-                        sums[key] += np.add.reduceat(around[order], start)
+                    key, start = np.unique(found[order, column], return_index=True)
+                    sums[key] += np.add.reduceat(around[order], start)
         yield pd.DataFrame({"sums": [sums.tobytes()]})
 
     vectors = np.zeros((2 * TERMS, DIMENSIONS), np.float32)
