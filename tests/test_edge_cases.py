@@ -19,6 +19,12 @@ def test_correlation_with_a_constant_column_is_null(spark):
     assert found["a", "c"] == pytest.approx(np.corrcoef([1, 2, 4], [2, 1, 0.5])[0, 1])
 
 
+def test_joint_treatment_without_an_offer_is_null(spark):
+    rows = spark.createDataFrame([(1, "Discount", "Web"), (2, None, "Phone")], "customer_id long, offer string, channel string")
+    found = sorted(tuple(r) for r in features.joint_treatment(rows).collect())
+    assert found == [(1, "Discount | Web", "Discount", "Web"), (2, None, None, None)]
+
+
 def test_feature_matrix_with_an_empty_covariate(spark, small_dir):
     clean = clean_customers(spark, small_dir)
     rows = features.feature_matrix(clean.withColumn("recency", F.lit(None).cast("bigint")))
