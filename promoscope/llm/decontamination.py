@@ -3,7 +3,9 @@
 Latent semantic retrieval: benchmark passages become TF-IDF vectors, weighted by how many
 documents of the whole corpus use each word, and a randomised singular value decomposition
 gives their latent space. Windows over every whole document are projected into it, and
-windows with a high enough cosine to a passage are candidates. A candidate is confirmed by
+windows with a high enough cosine to a passage are candidates. No window counts as heavier
+than one full of the passage's own words, so that rare words next to a copy cannot hide it:
+some window over a whole copy is always a candidate. A candidate is confirmed by
 the longest common subsequence of words between the passage and the text around the window,
 and, where that leaves doubt, by its answer: the passage's last words must be there too.
 
@@ -30,6 +32,7 @@ RANK = 256
 LOAD_PASSAGES = 1024
 WINDOW, STRIDE = 32, 8
 WINDOWS_AT_ONCE = 64
+SLOTS = 1 << 20
 COSINE_SHARE = 0.5
 COPY_SHARE = 0.7
 PARAPHRASE_SHARE = 0.55
@@ -69,23 +72,29 @@ def randomised_svd(matrix: np.ndarray, rank: int, seed: int = 11) -> np.ndarray:
     return (basis @ turned.T)[:, :rank][:, keep]
 
 
-def document_frequencies(docs: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many documents each of the ``wanted`` (sorted) word hashes occurs, and the number of documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+def word_slots(words: np.ndarray) -> np.ndarray:
+    """The slot of each word hash in a table of ``SLOTS`` entries."""
+    return (words % np.uint64(SLOTS)).astype(np.int64)
+
+
+def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """In how many documents the words of each slot occur (at least as often as any one of them), and the number of documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums, n = np.zeros(len(shared.value), np.int64), 0
+        sums, n = np.zeros(SLOTS, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                place, known = _places(hash_words(list(set(plain_words(text)))), shared.value)
-                sums[place[known]] += 1
+                # Words of one document that share a slot add 1 to it together.
+                sums[word_slots(hash_words(list(set(plain_words(text)))))] += 1
                 n += 1
         used = np.flatnonzero(sums)
-        yield pd.DataFrame({"place": np.append(used, -1), "n": np.append(sums[used], n)})
+        yield pd.DataFrame({"slot": np.append(used, -1), "n": np.append(sums[used], n)})
 
-    found = docs.select("text").mapInPandas(count, "place int, n long").groupBy("place").agg(F.sum("n")).collect()
-    counts = {int(p): int(n) for p, n in found}
-    return np.array([counts.get(i, 0) for i in range(len(wanted))], np.int64), counts.get(-1, 0)
+    found = docs.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    slot, n = found["slot"].to_numpy(), found["n"].to_numpy()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[slot[slot >= 0]] = n[slot >= 0]
+    return counts, int(n[slot < 0].sum())
 
 
 def _places(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,16 +109,19 @@ def _places(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
 class PassageBlock:
     """Passages of one latent space.
 
-    ``vocabulary`` holds the sorted hashes of their words, ``weights`` the words' inverse
-    document frequencies, ``likeness`` what one occurrence of each word adds to the latent
-    inner product with each passage (words x passages), and ``least`` the cosine that each
-    passage asks for.
+    ``vocabulary`` holds the sorted hashes of their words, ``likeness`` what one occurrence
+    of each word adds to the latent inner product with each passage (words x passages),
+    ``least`` the cosine that each passage asks for, and ``enough`` the inner product that
+    makes a window a candidate however heavy its other words are. ``reach`` bounds what one
+    occurrence of each word adds to the inner product with any passage, as a share of its
+    ``least`` and of its ``enough``.
     """
 
     vocabulary: np.ndarray
-    weights: np.ndarray
     likeness: np.ndarray
     least: np.ndarray
+    enough: np.ndarray
+    reach: np.ndarray
     item_ids: list[int]
     texts: list[list[int]]
 
@@ -123,9 +135,13 @@ def latent_block(item_ids: list[int], texts: list[np.ndarray], vocabulary: np.nd
         np.add.at(row, np.searchsorted(own, places), weights[places])
     matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
     space = randomised_svd(matrix, RANK)
+    likeness = ((space * weights[own][:, None]) @ (matrix @ space).T).astype(np.float32)
     length = np.array([len(t) for t in texts])
-    least = COSINE_SHARE * np.sqrt(np.minimum(length, WINDOW) / np.maximum(length, WINDOW))
-    return PassageBlock(vocabulary[own], weights[own].astype(np.float32), ((space * weights[own][:, None]) @ (matrix @ space).T).astype(np.float32), least, item_ids, [t.tolist() for t in texts])
+    # Rounding must not cost a copy of which two windows hold exactly half each.
+    least = (1 - 1e-4) * COSINE_SHARE * np.sqrt(np.minimum(length, WINDOW) / np.maximum(length, WINDOW))
+    enough = least * np.sqrt([(weights[places] ** 2).mean() * WINDOW for places in rows])
+    reach = np.column_stack([(likeness / least).max(axis=1), (likeness / enough).max(axis=1)])
+    return PassageBlock(vocabulary[own], likeness, least, enough, np.maximum(reach, 0), item_ids, [t.tolist() for t in texts])
 
 
 def confirm(passage: list[int], around: list[int]) -> float:
@@ -153,29 +169,31 @@ def latent_products(place: np.ndarray, known: np.ndarray, block: PassageBlock, f
     return sum(steps[i:i + last - first] for i in range(WINDOW // STRIDE))
 
 
-def find_passages(words: np.ndarray, block: PassageBlock, rare: float) -> list[tuple[int, float, float]]:
-    """(item_id, cosine, share) of each passage of the block that the document holds."""
+def find_passages(words: np.ndarray, weight: np.ndarray, block: PassageBlock) -> list[tuple[int, float, float]]:
+    """(item_id, cosine, share) of each passage of the block that the document holds; ``weight`` is that of each word."""
     place, known = _places(words, block.vocabulary)
-    weight = np.where(known, block.weights[place], rare).astype(np.float64) ** 2
     starts = np.arange(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)
     ends = np.minimum(starts + WINDOW, len(words))
-    norm, shared = (np.concatenate([[0.0], np.cumsum(w)]) for w in (weight, weight * known))
-    norm, shared = norm[ends] - norm[starts], shared[ends] - shared[starts]
-    # The words that a window shares with the passages bound its cosine with any of them.
-    hopeful = shared >= block.least.min() ** 2 * np.maximum(norm, 1e-12)
+    sums = np.zeros((len(words) + 1, 3))
+    np.cumsum(weight.astype(np.float64) ** 2, out=sums[1:, 0])
+    np.cumsum(block.reach[place] * known[:, None], axis=0, out=sums[1:, 1:])
+    norm, by_cosine, by_product = (sums[ends] - sums[starts]).T
+    norm = np.sqrt(np.maximum(norm, 1e-12))
+    # The most that the words of a window can add up to for any passage.
+    hopeful = (by_cosine >= (1 - 1e-4) * norm) | (by_product >= 1 - 1e-4)
     found = {}
     for first in range(0, len(starts), WINDOWS_AT_ONCE):
         last = min(first + WINDOWS_AT_ONCE, len(starts))
         if not hopeful[first:last].any():
             continue
-        cosine = latent_products(place, known, block, first, last) / np.sqrt(np.maximum(norm[first:last], 1e-12))[:, None]
-        for window, item in np.argwhere(cosine >= block.least):
+        products = latent_products(place, known, block, first, last)
+        for window, item in np.argwhere(products >= np.minimum(norm[first:last, None] * block.least, block.enough)):
             if item not in found:
                 passage = block.texts[item]
                 a, b = starts[first + window], ends[first + window]
                 share = confirm(passage, words[max(0, a - len(passage)):b + len(passage)].tolist())
                 if share:
-                    found[item] = (block.item_ids[item], float(cosine[window, item]), share)
+                    found[item] = (block.item_ids[item], float(products[window, item] / norm[first + window]), share)
     return list(found.values())
 
 
@@ -189,6 +207,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages = stored(benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct(), "passages")
     loads = passages.count() // LOAD_PASSAGES + 1
     out = docs.withColumn("leaks", F.array().cast(LEAKS))
+    table = None
     for load in range(loads):
         rows = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(loads)) == load).orderBy("item_id", "text").collect()
         texts = [(r["item_id"], hash_words(plain_words(r["text"]))) for r in rows]
@@ -196,25 +215,29 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not texts:
             continue
         vocabulary = np.unique(np.concatenate([t for _, t in texts]))
-        counts, n_docs = document_frequencies(docs, vocabulary)
-        weights = np.log((n_docs + 1) / (counts + 1)) + 0.01
+        if table is None:
+            counts, n_docs = document_frequencies(docs)
+            table = np.log((n_docs + 1) / (counts + 1)) + 0.01
+            word_weights = spark.sparkContext.broadcast(table.astype(np.float32))
+        weights = table[word_slots(vocabulary)]
         blocks = [texts[i:i + BLOCK_PASSAGES] for i in range(0, len(texts), BLOCK_PASSAGES)]
         fitted = spark.sparkContext.parallelize(blocks, len(blocks)).map(
             lambda b, v=vocabulary, w=weights: latent_block([i for i, _ in b], [t for _, t in b], v, w)).collect()
-        shared = spark.sparkContext.broadcast((fitted, float(np.log(n_docs + 1))))
-        out = out.withColumn("leaks", F.concat("leaks", _search(shared)("text")))
+        shared = spark.sparkContext.broadcast(fitted)
+        out = out.withColumn("leaks", F.concat("leaks", _search(shared, word_weights)("text")))
     return out
 
 
-def _search(shared):
+def _search(shared, word_weights):
     @F.pandas_udf(LEAKS)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        blocks, rare = shared.value
+        blocks, table = shared.value, word_weights.value
         for texts in batches:
             out = []
             for text in texts:
                 words = hash_words(plain_words(text))
-                out.append([{"item_id": i, "cosine": c, "share": s} for b in blocks if len(words) for i, c, s in find_passages(words, b, rare)])
+                weight = table[word_slots(words)]
+                out.append([{"item_id": i, "cosine": c, "share": s} for b in blocks if len(words) for i, c, s in find_passages(words, weight, b)])
             yield pd.Series(out, dtype=object)
 
     # Not repeated where a plan uses its result twice.

@@ -55,6 +55,17 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontamination.mark_leaks(table, spark.createDataFrame([], "item_id long, text string")).where("size(leaks) > 0").count() == 0
 
 
+def test_short_copies_of_common_words_are_found_next_to_rare_ones(spark):
+    common = [f"c{j}" for j in range(12)]
+    docs = [(i, " ".join(sorted(common, key=lambda w: hashlib.md5(f"{i}{w}".encode()).digest()))) for i in range(300)]
+    docs += [(1000 + i, " ".join([*(f"a{i}r{j}" for j in range(40 + i)), *common, *(f"b{i}r{j}" for j in range(40))])) for i in range(8)]
+    marked = decontamination.mark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                        spark.createDataFrame([(5, " ".join(common))], "item_id long, text string"))
+    found = {r["doc_id"] for r in marked.where("size(leaks) = 1").collect()}
+    in_order = {i for i, text in docs if decontamination.common_subsequence(common, text.split()) >= 0.7 * len(common)}
+    assert found == in_order and found >= {1000 + i for i in range(8)}
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence(list("abcbdab"), list("bdcaba")) == 4
 
