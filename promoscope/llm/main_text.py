@@ -3,7 +3,9 @@
 A page is read as a sequence of tags and words. Words score by the elements they stand in,
 with weights learned from pages that mark their main text with an ``article`` or ``main``
 element; tags score slightly negative. One linear scan finds the contiguous run with the
-greatest sum, and the words in it that stand in unwanted elements are left out.
+greatest sum, and the words in it that stand in unwanted elements are left out. Elements that
+contain the main element, and that element itself, rule nothing out: their class often names
+the page's layout or topic.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ UNWANTED = set("""nav header footer aside form button select dialog menu svg obj
     pagination popup promo promoted promotion related replies reply respond search share sharing sidebar signup
     social sponsor sponsored subscribe toolbar widget""".split())
 PRIOR = 200
+# What each unwanted element around it leaves of an element's claim to be the main one.
+DOUBT = 0.25
 
 
 def _marks(name: str, rest: str) -> tuple[str, ...]:
@@ -79,23 +83,44 @@ class RegionModel:
     def __init__(self, weights: dict[str, float]):
         self.weights = weights
 
-    def word_score(self, path) -> float:
-        """That of the least promising element from the outermost main element inwards."""
+    def element_score(self, marks, headed: bool = False) -> float:
+        if marks[0] in ("html", "body"):
+            return 1.0
+        return min([1.0, *(self.weights.get(w, -1.0 if w in UNWANTED else 1.0) for w in marks if w not in MAIN and not (headed and w == "header"))])
+
+    def word_score(self, path, main=()) -> float:
+        """That of the least promising element around the words which does not contain the element at ``main``."""
         inner = [i for i, marks in enumerate(path) if marks[0] in MAIN]
         headed = bool(inner) and any(marks[0] == "header" for marks in path[inner[0]:])
-        scores = [self.weights.get(w, -1.0 if w in UNWANTED else 1.0) for marks in path for w in marks
-                  if w not in MAIN and not (headed and w == "header")]
-        return max(-1.0, min([1.0, *scores]))
+        shared = 0
+        while shared < min(len(path), len(main)) and path[shared] == main[shared]:
+            shared += 1
+        return max(-1.0, min([1.0, *(self.element_score(marks, headed) for marks in path[shared:])]))
+
+    def main_element(self, tokens) -> tuple:
+        """Path of the ``article`` or ``main`` element with the most words of its own; () if more promising words stand outside any."""
+        words: dict[tuple, int] = {}
+        for text, path, _ in tokens:
+            if text:
+                words[path] = words.get(path, 0) + len(text.split())
+        claims = {(): 0.0}
+        for path, n in words.items():
+            end = max((i + 1 for i, marks in enumerate(path) if marks[0] in MAIN), default=0)
+            if self.word_score(path[end:]) > 0:
+                doubts = sum(self.element_score(marks) <= 0 for marks in path[:end])
+                claims[path[:end]] = claims.get(path[:end], 0.0) + n * DOUBT ** doubts
+        return max(claims, key=claims.get)
 
     def extract(self, html: str | None) -> str:
         """The main text: white space inside a block is one space, blocks are joined by one space."""
-        pieces, known = [], {}
-        for text, path, name in page_tokens(html or ""):
+        pieces, known, tokens = [], {}, list(page_tokens(html or ""))
+        main = self.main_element(tokens)
+        for text, path, name in tokens:
             if text is None:
                 pieces.append((TAG_SCORE, "" if name in INLINE else " ", True))
                 continue
             if path not in known:
-                known[path] = self.word_score(path)
+                known[path] = self.word_score(path, main)
             weight = known[path] if known[path] > 0 else UNWANTED_WEIGHT * known[path]
             pieces.append((weight * len(text.split()), text, known[path] > 0))
         best, total, start, region = 0.0, 0.0, 0, (0, 0)

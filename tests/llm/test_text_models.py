@@ -44,6 +44,18 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "A & B First bold text here Second one <p>", 2: "", 3: "", 4: "plain words"}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single right-sidebar'><article>{}</article>{}</body>",
+    "<body><article class='post category-social'>{}</article>{}</body>",
+    "<body><form id='page'><div class='has-sidebar'><main role='main'><div class='with-share'><article>{}</article></div></main>{}</div></form></body>",
+    "<body class='no-sidebar'><div>{}</div>{}</body>",
+])
+def test_layout_and_topic_classes_around_the_main_text_rule_nothing_out(page):
+    beside = "<div class='related'><article>Read this too</article></div><div id='comments'><article class='comment'>So nice</article></div>"
+    found = main_text.RegionModel({}).extract(page.format("<h1>A title</h1><p>Some longer text of the page<div class='share'>Tell all</div>", beside))
+    assert found == "A title Some longer text of the page"
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
     items = [(i, " ".join(f"k{i}w{j}" for j in range(n))) for i, n in enumerate((12, 30, 80))] + [(7, None), (8, " ")]
     noise = " ".join(f"n{j}" for j in range(200))
