@@ -2,7 +2,7 @@
 
 A page is read as a sequence of tags and words. Words score by the elements they stand in,
 with weights learned from pages that mark their main text with an ``article`` or ``main``
-element; tags score slightly negative. One linear scan finds the contiguous run with the
+element; tags score slightly negative, but not in unwanted elements within the main text. One linear scan finds the contiguous run with the
 greatest sum, and the words in it that stand in unwanted elements are left out. Elements that
 contain the main element, and that element itself, rule nothing out: their class often names
 the page's layout or topic.
@@ -115,12 +115,18 @@ class RegionModel:
         """The main text: white space inside a block is one space, blocks are joined by one space."""
         pieces, known, tokens = [], {}, list(page_tokens(html or ""))
         main = self.main_element(tokens)
+        before: tuple = ()
         for text, path, name in tokens:
-            if text is None:
-                pieces.append((TAG_SCORE, "" if name in INLINE else " ", True))
-                continue
             if path not in known:
                 known[path] = self.word_score(path, main)
+            if text is None:
+                # An element's end tag stands in it too, though the path after it does not.
+                around = path if len(path) >= len(before) else before
+                within = not main or any(marks[0] in MAIN for marks in around)
+                skipped = within and known.get(around, 1.0) <= 0
+                pieces.append((0.0 if skipped else TAG_SCORE, "" if name in INLINE else " ", True))
+                before = path
+                continue
             weight = known[path] if known[path] > 0 else UNWANTED_WEIGHT * known[path]
             pieces.append((weight * len(text.split()), text, known[path] > 0))
         best, total, start, region = 0.0, 0.0, 0, (0, 0)

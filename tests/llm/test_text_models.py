@@ -56,6 +56,13 @@ def test_layout_and_topic_classes_around_the_main_text_rule_nothing_out(page):
     assert found == "A title Some longer text of the page"
 
 
+@pytest.mark.parametrize("page", ["<body><nav>Home</nav><article>{}</article></body>", "<body><div>{}</div></body>"])
+def test_short_parts_next_to_many_unwanted_tags_stay(page):
+    bar = "<div class='share'>" + "<a href='#'><i></i></a>" * 30 + "</div>" + "<button>Go</button>" * 30
+    found = main_text.RegionModel({}).extract(page.format(f"<h1>A short title</h1>{bar}<p>{'word ' * 50}</p>{bar}<p>The end</p>"))
+    assert found == f"A short title {'word ' * 50}The end"
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
     items = [(i, " ".join(f"k{i}w{j}" for j in range(n))) for i, n in enumerate((12, 30, 80))] + [(7, None), (8, " ")]
     noise = " ".join(f"n{j}" for j in range(200))
