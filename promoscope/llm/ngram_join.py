@@ -251,14 +251,23 @@ def link_groups(sets: list[np.ndarray], groups: np.ndarray, rule: Threshold) ->
 
 
 def _link_blocks(texts: DataFrame, length: int, rule: Threshold) -> DataFrame:
-    """Edges (a, b) between the groups of ``texts`` (block, near, text, set_id, grp) that link."""
+    """Edges (a, b) between the groups of ``texts`` (block, near, text, set_id, grp) that link.
+
+    A row whose text has another set than ``set_id`` belongs to a different text with the same doc_id.
+    """
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("set_id").sort_values(["near", "set_id"])
-        sets = [shingle_set(hash_words(split_words(t)), length) for t in rows["text"]]
-        right = np.array([len(s) > 0 and fingerprint(s) == i for s, i in zip(sets, rows["set_id"], strict=True)], bool)
-        before = rows["grp"].to_numpy(np.int64)[right]
-        after = link_groups([s for s, r in zip(sets, right, strict=True) if r], before, rule)
+        rows = rows.sort_values(["near", "set_id"])
+        sets: dict[int, np.ndarray] = {}
+        groups = []
+        for text, set_id, group in zip(rows["text"], rows["set_id"], rows["grp"], strict=True):
+            if set_id not in sets:
+                elements = shingle_set(hash_words(split_words(text)), length)
+                if len(elements) and fingerprint(elements) == set_id:
+                    sets[set_id] = elements
+                    groups.append(group)
+        before = np.array(groups, np.int64)
+        after = link_groups(list(sets.values()), before, rule)
         moved = before != after
         return pd.DataFrame({"a": before[moved], "b": after[moved]}).drop_duplicates()
 

@@ -51,6 +51,14 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch, length, num, block):
     assert found == groups_by_pairs(rows, length, num, 100)
 
 
+def test_near_copies_of_texts_that_share_an_id(spark):
+    one, other = ([f"{name}{j}" for j in range(60)] for name in "ab")
+    rows = [(3, one), (3, other), (5, [*one[:-1], "x"]), (6, [*other[:-1], "y"]), (7, [f"c{j}" for j in range(60)])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["component_id"]) for r in ngram_join.jaccard_groups(docs).collect())
+    assert found == [(3, 3), (3, 3), (5, 3), (6, 3), (7, 7)]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g", "x"), (2, "A b c d e f g", "y"), (2, "A b c d e f g", "y"), (3, None, "z"), (4, "", None), (5, "other words here", "x"),
             (5, "other words here", "x")]
