@@ -6,11 +6,13 @@ row per document, page, vector or conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.llm import (chat_format, decontamination, language_id, main_text, metric_tree, ngram_join, quality,
-                            sharding, source_mix, url_filter)
+                            sharding, source_mix, token_alignment, url_filter)
 from promoscope.session import stored
 from promoscope.sources.tables import read_table
 
@@ -80,3 +82,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit_language_model(docs.where(remainder != 2))
     return language_id.predict_language(docs.select("doc_id", "text"), model).select(
         "doc_id", (remainder == 2).alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                            os.path.join(folder, "piece_bpe_32k.model"))
