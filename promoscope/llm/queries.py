@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promoscope.llm import (chat_format, decontamination, language_id, main_text, metric_tree, ngram_join, quality,
-                            sharding, source_mix, token_alignment, url_filter)
+from promoscope.llm import (chat_format, collocations, decontamination, language_id, main_text, metric_tree, ngram_join, quality,
+                            repeated_passages, sharding, source_mix, token_alignment, url_filter)
 from promoscope.session import stored
 from promoscope.sources.tables import read_table
 
@@ -84,8 +84,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (remainder == 2).alias("held_out"), "lang_pred", "score")
 
 
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand most telling phrases of each language."""
+    return collocations.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers overlap in every document."""
     folder = os.environ["TOKENIZER_DIR"]
     return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                                             os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in earlier documents, and a digest of the rest."""
+    kept = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

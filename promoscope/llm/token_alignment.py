@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promoscope.llm.commonest import commonest
 from promoscope.session import stored
 
 PART_CHARS = 16_384
@@ -253,15 +254,9 @@ def _count_pairs(rows: DataFrame, n_b: int) -> DataFrame:
 
 
 def _common_pairs(counts: DataFrame, limit: int) -> np.ndarray:
-    """Pair, links and best of the pairs with the most links, at most ``limit``, by pair. An entry of no pair comes first."""
-    size = F.floor(F.log2("links") * 4)
-    sizes = sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True)  # one row for each quarter power of two
-    room = int((np.cumsum([n for _, n in sizes]) <= limit).sum())
-    common = np.array([[-1], [0], [0]])
-    if room:
-        found = counts.where(size >= sizes[room - 1][0]).select("pair", "links", F.col("best").cast("long")).toPandas()
-        common = np.hstack([common, found.sort_values("pair").to_numpy(np.int64).T])
-    return np.ascontiguousarray(common)
+    """Pair, links and best of at most ``limit`` common pairs, by pair. An entry of no pair comes first."""
+    found = commonest(counts, "links", limit).select("pair", "links", F.col("best").cast("long")).toPandas()
+    return np.hstack([[[-1], [0], [0]], found.sort_values("pair").to_numpy(np.int64).T])
 
 
 def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, common_pairs: int = COMMON_PAIRS) -> DataFrame:

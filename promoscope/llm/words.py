@@ -28,6 +28,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _SHIFT)
 
 
+def unmix(values: np.ndarray) -> np.ndarray:
+    """The inverse of ``mix``: an xor with the upper half undoes itself, and an odd factor has an inverse."""
+    undo = np.uint64(pow(int(_MIX), -1, 1 << 64))
+    values = (values ^ (values >> _SHIFT)) * undo
+    values = (values ^ (values >> _SHIFT)) * undo
+    return values ^ (values >> _SHIFT)
+
+
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``length`` words.
 
