@@ -6,16 +6,17 @@ A document's set holds the hashes of its distinct word shingles. Two documents l
 1. Documents with equal sets fall into one class, found by a 64-bit set fingerprint.
 2. Sets that link differ in at most D elements, a bound that follows from their sizes. Each
    set is therefore dealt into more than D parts by its elements' hashes, and linked sets
-   agree in whole parts. Classes that share a part's hash may link; all others cannot, so
-   this step loses nothing.
+   agree in whole parts, and it follows from the sizes in how many at least. Sets that share
+   fewer parts with all others cannot link, so this step loses nothing.
 3. The texts of such classes meet in blocks of a bounded number of shingles. In a block, a
    tree of signatures (token bitmaps OR-combined upwards, with the range of set sizes) is
    traversed against itself. Pairs of nodes whose greatest possible overlap is too small are
    pruned, pairs that already belong to one group are skipped, and the rest are compared
    exactly.
 4. A candidate group too large for one block is dealt over several. A few of its documents
-   visit all its blocks and tie them together; documents still outside the largest group
-   then visit every block as well, so that each pair is either compared or already tied.
+   visit all its blocks and tie them together. Documents still outside the largest group then
+   visit every other block whose sets share enough parts with theirs, so that each pair that
+   could link is either compared or already tied.
 
 Rows with a null, empty or blank text have an empty set and link with nothing. Repeated
 rows keep one output row each. Rows without a doc_id belong to no group and are left out.
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from promoscope.llm.bloom import build_bloom, might_contain
 from promoscope.llm.components import connected_components
 from promoscope.llm.words import hash_words, mix, shingle_set, size_class, split_words
-from promoscope.session import stored
+from promoscope.session import discard, stored
 
 BLOCK_SHINGLES = 600_000
 TIES = 8
@@ -72,15 +73,15 @@ class Threshold:
         return 2 * upper * (self.den - self.num) // (self.den + self.num)
 
 
-def _part_hashes(elements: np.ndarray, weight: np.ndarray, low: int, upper: int, rule: Threshold) -> np.ndarray:
-    """Hashes that two linked sets share at least once, the larger being in the class low..upper."""
+def _part_hashes(elements: np.ndarray, weight: np.ndarray, low: int, upper: int, rule: Threshold) -> tuple[np.ndarray, int]:
+    """Hashes of parts, and how many of them a linked set shares at least, the larger being in the class low..upper."""
     differ = rule.differences(upper)
     mixed = mix(elements + np.uint64(upper))
     if differ == 0:
-        return mixed[:0]
+        return mixed[:0], 1
     if differ == 1:  # one set is the other and one more element
         whole = mixed.sum(dtype=np.uint64)
-        return mix(np.append(whole - mixed, whole))
+        return mix(np.append(whole - mixed, whole)), 1
     spare = spare_parts(low, differ)
     parts = differ + 1 + spare
     part = (mixed % np.uint64(parts)).astype(np.int64)
@@ -89,7 +90,8 @@ def _part_hashes(elements: np.ndarray, weight: np.ndarray, low: int, upper: int,
     hashes = mix(mix(sums + np.uint64(upper)) + np.arange(parts, dtype=np.uint64))
     telling = np.bincount(part, weight, minlength=parts) >= TELLING
     # More than ``spare`` parts agree. Either one of them is telling, or both sets have more vague parts than that.
-    return hashes[telling] if parts - telling.sum() <= spare else hashes
+    vague = parts - int(telling.sum())
+    return (hashes[telling], spare + 1 - vague) if vague <= spare else (hashes, 1)
 
 
 @lru_cache(maxsize=None)
@@ -108,16 +110,18 @@ def spare_parts(size: int, differ: int) -> int:
     return 1 + differ // 4
 
 
-def candidate_hashes(elements: np.ndarray, common: np.ndarray, rule: Threshold) -> np.ndarray:
-    """Part hashes of one set, for partners of its own class and of the next larger one."""
-    if not len(elements):
-        return elements
+def candidate_hashes(elements: np.ndarray, common: np.ndarray, rule: Threshold) -> tuple[np.ndarray, int, int, int]:
+    """Part hashes of one set, first for partners of its own class and then for those of the next larger one.
+
+    Also says how many hashes are of the first kind, and how many of each kind a partner shares at least.
+    """
     weight = np.where(common[(elements % np.uint64(len(common))).astype(np.int64)], 1, TELLING)
     upper = rule.classes(len(elements))
     own = size_class(len(elements), upper)
     low = 1 + (upper[own - 1] if own else 0)
-    return np.concatenate([_part_hashes(elements, weight, low, upper[own], rule),
-                           _part_hashes(elements, weight, upper[own] + 1, upper[own + 1], rule)])
+    same, need_same = _part_hashes(elements, weight, low, upper[own], rule)
+    larger, need_larger = _part_hashes(elements, weight, upper[own] + 1, upper[own + 1], rule)
+    return np.concatenate([same, larger]), len(same), need_same, need_larger
 
 
 def common_shingles(docs: DataFrame, length: int) -> np.ndarray:
@@ -152,7 +156,7 @@ def fingerprint(elements: np.ndarray) -> int:
 
 
 def document_sets(docs: DataFrame, length: int, rule: Threshold) -> DataFrame:
-    """(doc_id, size, set_id, parts) per row; a set repeated within a task lists its parts once."""
+    """(doc_id, size, set_id) and ``candidate_hashes`` per row; a set repeated within a task lists its parts once."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, length))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,12 +169,14 @@ def document_sets(docs: DataFrame, length: int, rule: Threshold) -> DataFrame:
                 fresh = set_id is not None and set_id not in seen
                 if fresh:
                     seen.add(set_id)
-                rows.append((len(elements), set_id, candidate_hashes(elements, common.value, rule).view(np.int64) if fresh else None))
-            sizes, ids, parts = zip(*rows, strict=True) if rows else ((), (), ())
+                parts, *counts = candidate_hashes(elements, common.value, rule) if fresh else (None, None, None, None)
+                rows.append((len(elements), set_id, parts.view(np.int64) if fresh else None, *counts))
+            made = pd.DataFrame(rows, columns=["size", "set_id", "parts", "n_same", "need_same", "need_larger"], dtype=object)
             # A nullable integer column keeps all 64 bits next to nulls.
-            yield pd.DataFrame({"size": sizes, "set_id": pd.array(ids, "Int64"), "parts": pd.Series(parts, dtype=object), "doc_id": batch["doc_id"]})
+            yield made.astype({c: "Int64" for c in made.columns if c != "parts"}).assign(doc_id=batch["doc_id"])
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(read, "doc_id long, size long, set_id long, parts array<long>")
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
+        read, "doc_id long, size long, set_id long, parts array<long>, n_same int, need_same int, need_larger int")
 
 
 class SignatureTree:
@@ -274,15 +280,29 @@ def _link_blocks(texts: DataFrame, length: int, rule: Threshold) -> DataFrame:
     return texts.groupBy("block").applyInPandas(link, "a long, b long")
 
 
-def _members(sets: DataFrame) -> DataFrame:
-    """Sets that share a part with another: (set_id, doc_id, size, near, n_blocks, home)."""
-    parts = sets.where("parts is not null").select("set_id", F.explode("parts").alias("part"))
-    meets = parts.select("set_id", F.expr("min(set_id) over (partition by part)").alias("first"))
-    near = connected_components(meets.select(F.col("set_id").alias("a"), F.col("first").alias("b")))
-    near = near.select(F.col("node").alias("set_id"), F.col("component").alias("near"))
-    one = (sets.where("set_id is not null").groupBy("set_id")
-           .agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size")))
-    members = one.join(near, "set_id")
+def _enough(rows: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys`` of rows (set_id, larger, need_same, need_larger, ...) with as many shared parts of one kind as a link needs."""
+    counts = rows.groupBy(*keys).agg(
+        F.count_if(~F.col("larger")).alias("same"), F.count_if("larger").alias("others"),
+        F.min("need_same").alias("need_same"), F.min("need_larger").alias("need_larger"))
+    return counts.where("same >= need_same or others >= need_larger").select(*keys)
+
+
+def _shared_parts(sets: DataFrame) -> DataFrame:
+    """(set_id, part, larger, first) for every part that several sets have; first is the smallest of them."""
+    parts = sets.where("parts is not null").select("set_id", "n_same", F.posexplode("parts").alias("at", "part"))
+    ends = parts.select("set_id", "part", (F.col("at") >= F.col("n_same")).alias("larger"),
+                        F.expr("min(set_id) over (partition by part)").alias("first"), F.expr("max(set_id) over (partition by part)").alias("last"))
+    return ends.where("first <> last").groupBy("part", "set_id", "larger").agg(F.min("first").alias("first"))
+
+
+def _members(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """Sets that may link: (set_id, doc_id, size, need_same, need_larger, near, n_blocks, home)."""
+    one = sets.where("set_id is not null").groupBy("set_id").agg(*[F.min(c).alias(c) for c in ("doc_id", "size", "need_same", "need_larger")])
+    likely = stored(one.join(_enough(shared.join(one, "set_id"), "set_id"), "set_id"), "ngram-likely")
+    meets = shared.join(likely.select("set_id"), "set_id").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    near = connected_components(meets)
+    members = likely.join(near.select(F.col("node").alias("set_id"), F.col("component").alias("near")), "set_id")
     blocks = members.groupBy("near").agg(F.ceil(F.sum("size") / F.lit(BLOCK_SHINGLES)).alias("n_blocks"))
     return stored(members.join(blocks, "near").withColumn("home", F.pmod(F.xxhash64("set_id"), "n_blocks")), "ngram-members")
 
@@ -292,9 +312,9 @@ def _everywhere(rows: DataFrame) -> DataFrame:
     return rows.withColumn("home", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
 
 
-def linked_sets(docs: DataFrame, sets: DataFrame, length: int, rule: Threshold) -> DataFrame:
+def linked_sets(docs: DataFrame, sets: DataFrame, shared: DataFrame, length: int, rule: Threshold) -> DataFrame:
     """(set_id, grp) for every set that links with a different one; grp is the same within a group."""
-    members = _members(sets)
+    members = _members(sets, shared)
     total = members.agg(F.sum("size")).first()[0] or 0
     wanted = build_bloom(members.select(F.xxhash64("doc_id").alias("h")), "h")
     texts = docs.select("doc_id", "text").where(might_contain(docs.sparkSession, wanted, F.xxhash64("doc_id")))
@@ -313,15 +333,19 @@ def linked_sets(docs: DataFrame, sets: DataFrame, length: int, rule: Threshold)
     edges = links(visits.withColumn("block", own).withColumn("grp", F.col("set_id")))
     groups = connected_components(edges)
 
-    # Documents outside the largest group of a large candidate group meet every block of it.
+    # Documents outside the largest group of a large candidate group meet every block that may hold a partner.
     found = groups.select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
     known = stored(large.join(found, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id")), "ngram-known")
     main = known.groupBy("near", "grp").count().groupBy("near").agg(F.max_by("grp", F.struct("count", "grp")).alias("main"))
     apart = known.join(main, "near").where("grp <> main").drop("main")
-    loads = apart.groupBy("near").agg(F.ceil(F.sum("size") / F.lit(BLOCK_SHINGLES)).alias("n_loads"))
+    parts = shared.select("set_id", "part", "larger")
+    hosts = parts.join(known.select("set_id", "near", "home"), "set_id").select("near", "part", F.col("home").alias("host")).distinct()
+    meets = parts.join(apart.drop("size", "doc_id"), "set_id").join(hosts, ["near", "part"]).where("host <> home")
+    visits = stored(apart.join(_enough(meets, "set_id", "host"), "set_id").withColumn("home", F.col("host")).drop("host"), "ngram-visits")
+    loads = visits.groupBy("near", "home").agg(F.ceil(F.sum("size") / F.lit(BLOCK_SHINGLES)).alias("n_loads"))
     if not loads.isEmpty():
-        visitors = _everywhere(apart.join(loads, "near").withColumn("load", F.pmod(F.xxhash64("set_id", F.lit(1)), "n_loads")))
-        hosts = known.join(loads, "near").withColumn("load", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_loads") - 1)))
+        visitors = visits.join(loads, ["near", "home"]).withColumn("load", F.pmod(F.xxhash64("set_id", F.lit(1)), "n_loads"))
+        hosts = known.join(loads, ["near", "home"]).withColumn("load", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_loads") - 1)))
         edges = edges.unionByName(links(visitors.unionByName(hosts).withColumn("block", F.xxhash64("near", "home", "load"))))
         groups = connected_components(edges)
     return groups.select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
@@ -333,9 +357,12 @@ def jaccard_groups(docs: DataFrame, length: int = 5, num: int = 80, den: int = 1
     ``component_id`` is the smallest doc_id that links reach, the row's own included.
     """
     rule = Threshold(num, den)
-    sets = stored(document_sets(docs, length, rule), "ngram-sets")
+    listed = stored(document_sets(docs, length, rule), "ngram-parts")
+    shared = stored(_shared_parts(listed), "ngram-shared")
+    sets = stored(listed.drop("parts"), "ngram-sets")
+    discard(listed)  # by far the largest table, and few of its parts are shared
     first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    tied = first.join(linked_sets(docs, sets, length, rule), "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
+    tied = first.join(linked_sets(docs, sets, shared, length, rule), "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id"))
     lowest = tied.groupBy("grp").agg(F.min("first").alias("component_id"))
     of_set = tied.join(lowest, "grp").select("set_id", "component_id")
     return sets.select("doc_id", "size", "set_id").join(of_set, "set_id", "left").select(

@@ -19,6 +19,7 @@ and short texts lose nothing but extra white space.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,25 +96,30 @@ def _passages(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
     """The words around the ``asked`` places (doc, place, shard, n_tasks, first), for the tasks that need them."""
     around = length - ANCHOR
     by_text = asked.groupBy("doc", (F.col("place") - F.col("place") % TEXT).alias("base")).agg(
-        F.collect_list(F.struct("place", "shard", "n_tasks", "first")).alias("asked"))
+        F.collect_list(F.struct("shard", "first", "n_tasks", "place")).alias("asked"))
+    by_text = by_text.select("doc", "base", *[f"asked.{c}" for c in ("shard", "first", "n_tasks", "place")])
+
+    def spans(shards: np.ndarray, first: np.ndarray, n_tasks: np.ndarray, places: np.ndarray) -> Iterator[list]:
+        """[shard, first, n_tasks, start, end] of the runs of words around places that touch."""
+        span: list = [None] * 5
+        for shard, is_first, n, place in sorted(zip(*(x.tolist() for x in (shards, first, n_tasks, places)), strict=True)):
+            if span[:2] == [shard, is_first] and place - around <= span[4]:
+                span[4] = place + length
+            else:
+                if span[4]:
+                    yield span
+                span = [shard, is_first, n, max(place - around, 0), place + length]
+        yield span
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, base, text, asked in zip(batch["doc"], batch["base"], batch["text"], batch["asked"], strict=True):
-                words, rows = split_words(text), []
-                places = sorted((a["shard"], a["first"], a["n_tasks"], a["place"] - base) for a in asked)
-                open_: list | None = None
-                for shard, first, n_tasks, place in [*places, (None,) * 4]:
-                    if open_ and (open_[:2] != [shard, first] or place - around > open_[4]):
-                        start, end = max(open_[3], 0), open_[4]
-                        tasks = range(open_[2]) if open_[1] else [hash(doc) % open_[2]]
-                        rows += [(open_[0], task, open_[1], doc, base + start, b" ".join(words[start:end])) for task in tasks]
-                        open_ = None
-                    if open_ is None:
-                        open_ = [shard, first, n_tasks, place - around, place + length] if place is not None else None
-                    else:
-                        open_[4] = place + length
-                yield pd.DataFrame(rows, columns=["shard", "task", "first", "doc", "place", "words"])
+            rows = []
+            for doc, base, text, *asked, places in zip(*(batch[c] for c in ("doc", "base", "text", "shard", "first", "n_tasks", "place")), strict=True):
+                words = split_words(text)
+                for shard, first, n_tasks, start, end in spans(*asked, places - base):
+                    for task in range(n_tasks) if first else [doc % n_tasks]:
+                        rows.append((shard, task, first, doc, base + start, b" ".join(words[start:end])))
+            yield pd.DataFrame(rows, columns=["shard", "task", "first", "doc", "place", "words"])
 
     wanted = build_bloom(by_text.select(F.xxhash64("doc", "base").alias("h")), "h")
     listed = texts.where(might_contain(texts.sparkSession, wanted, F.xxhash64("doc", "base")))
@@ -122,13 +128,13 @@ def _passages(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
 
 
 def _matched(passages: DataFrame, length: int) -> DataFrame:
-    """Repeated runs as (doc, place, n), and as (doc, place, h1, h2) the windows that stand nowhere earlier in the reference."""
+    """Repeated runs as (doc, place, n), and with n = 0 and a hash (h1, h2) the windows that end nowhere earlier in the reference."""
 
     def stream(rows: pd.DataFrame) -> pd.DataFrame:
         reference = rows[rows["first"]].sort_values(["doc", "place"])
         automaton = SuffixAutomaton((doc, place, words.split()) for doc, place, words in
                                     zip(reference["doc"], reference["place"], reference["words"], strict=True))
-        repeats, others = [], []
+        repeats, other_places, hashes = array("q"), array("q"), bytearray()
         later = rows[~rows["first"]]
         for doc, start, joined in zip(later["doc"], later["place"], later["words"], strict=True):
             words, begun = joined.split(), None
@@ -138,15 +144,18 @@ def _matched(passages: DataFrame, length: int) -> DataFrame:
                         begun = i
                     continue
                 if begun is not None:
-                    repeats.append((doc, start + begun, i - begun + length - 1))
+                    repeats.extend((doc, start + begun, i - begun + length - 1))
                     begun = None
-                both = xxhash.xxh3_128_intdigest(b" ".join(words[i:i + length]))
-                others.append((doc, start + i, (both >> 64) - (1 << 63), both % (1 << 64) - (1 << 63)))
+                other_places.extend((doc, start + i))
+                hashes += xxhash.xxh3_128_digest(b" ".join(words[i:i + length]))
             if begun is not None:
-                repeats.append((doc, start + begun, len(words) - begun))
-        made = [pd.DataFrame(repeats, columns=["doc", "place", "n"]).astype("Int64"),
-                pd.DataFrame(others, columns=["doc", "place", "h1", "h2"]).astype("Int64")]
-        return pd.concat(made).reindex(columns=["doc", "place", "n", "h1", "h2"])
+                repeats.extend((doc, start + begun, len(words) - begun))
+        found = np.frombuffer(repeats, np.int64).reshape(-1, 3)
+        others = np.hstack([np.frombuffer(other_places, np.int64).reshape(-1, 2), np.frombuffer(hashes, np.int64).reshape(-1, 2)])
+        made = np.zeros((len(found) + len(others), 5), np.int64)
+        made[:len(found), :3] = found
+        made[len(found):, [0, 1, 3, 4]] = others
+        return pd.DataFrame(made, columns=["doc", "place", "n", "h1", "h2"])
 
     return passages.groupBy("shard", "task").applyInPandas(stream, "doc long, place long, n long, h1 long, h2 long")
 
@@ -168,8 +177,8 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     tasks = later.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) * WORDS_PER_ANCHOR / STREAMED_WORDS).alias("n_tasks"))
     asked = later.withColumn("first", F.lit(False)).unionByName(first.select("source.*", shard, F.lit(True).alias("first")))
     matched = stored(_matched(_passages(texts, asked.join(tasks, "shard"), length), length), "repeat-runs")
-    _, others = _later_than_first(matched.where("n is null").select("doc", "place", "h1", "h2"), "h1", "h2")
-    return matched.where("n is not null").select("doc", "place", "n").unionByName(others.select("doc", "place", F.lit(length).cast("long").alias("n")))
+    _, others = _later_than_first(matched.where("n = 0").select("doc", "place", "h1", "h2"), "h1", "h2")
+    return matched.where("n > 0").select("doc", "place", "n").unionByName(others.select("doc", "place", F.lit(length).cast("long").alias("n")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -183,7 +192,8 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                         (F.pmod(F.xxhash64(text), F.lit(1 << 27)) * TEXT).alias("base"), F.struct("*").alias("row"))
     runs = repeated_runs(texts.select("doc", "base", "text"), length)
     runs = stored(runs.groupBy("doc", (F.col("place") - F.col("place") % TEXT).alias("base")).agg(
-        F.collect_list((F.col("place") % TEXT)).alias("starts"), F.collect_list("n").alias("sizes")), "repeats-by-text")
+        F.collect_list(F.struct((F.col("place") % TEXT).alias("start"), "n")).alias("runs")).select(
+        "doc", "base", F.col("runs.start").alias("starts"), F.col("runs.n").alias("sizes")), "repeats-by-text")
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def keep(text: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:

@@ -8,6 +8,7 @@ import os
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from promoscope.llm import token_alignment
 from promoscope.llm.token_alignment import Aligner, align_tokenizers, incidence, multiply, transposed
@@ -25,9 +26,11 @@ def tokenizer_files() -> tuple[str, str]:
 def by_loops(texts, a_file, b_file):
     """Every pair of tokens compared, text by text."""
     aligner = Aligner(open(a_file, "rb").read(), open(b_file, "rb").read())
+    a_model = Tokenizer.from_file(a_file)
+    a_model.encode_special_tokens = True
     found, counts = [], collections.Counter()
     for text in texts:
-        a = aligner.a.model.encode(f" {text}", add_special_tokens=False).ids if text else []
+        a = a_model.encode(f" {text}", add_special_tokens=False).ids if text else []
         b = aligner.b.model.encode(text) if text else []
         ranges = []
         for ids, names in ((a, aligner.a.tokens), (b, aligner.b.tokens)):
