@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from promoscope.functions.keyhash import key_uniform
 from promoscope.functions.labels import TREATMENT_LABELS, TREATMENTS, treatment_label
-from promoscope.operators import causal, evaluation, features, latent, models, neighbors, pilot, scoring
+from promoscope.operators import causal, evaluation, features, latent, models, neighbors, pilot, scoring, segments
 from promoscope.operators.causal import treatment_index
 from promoscope.plans import targeting
 from promoscope.plans.inputs import PREVIOUS_MODEL, clean_customers, weights_table
@@ -130,11 +130,21 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return latent.kmeans_segments(_features(spark, data_dir), "full", 4)
 
 
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Euclidean silhouette of the rule segments on the full feature vectors. Past spend is the continuous feature."""
+    seg = segments.rule_segments(clean_customers(spark, data_dir)).select("customer_id", "segment")
+    return latent.silhouette(_features(spark, data_dir).join(seg, "customer_id"), "full", "segment", continuous=1)
+
+
+def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means on the full feature vectors for k = 2 to 10; marks the first k with the best Euclidean silhouette."""
+    return latent.choose_k(_features(spark, data_dir), "full", continuous=1)
+
+
 def squared_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared-Euclidean silhouette of the rule segments on the full feature vectors, over
     every segmented customer (the linear-time form of the segment quality check)."""
-    from promoscope.operators.segments import rule_segments
-    seg = rule_segments(clean_customers(spark, data_dir)).select("customer_id", "segment")
+    seg = segments.rule_segments(clean_customers(spark, data_dir)).select("customer_id", "segment")
     return latent.squared_silhouette(_features(spark, data_dir).join(seg, "customer_id"), "full", "segment")
 
 
