@@ -158,11 +158,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
                     sums[key] += np.add.reduceat(around[order], start)
         yield pd.DataFrame({"sums": [sums.tobytes()]})
 
-    vectors = np.zeros((2 * TERMS, DIMENSIONS), np.float32)
-    for row in sample.select("text").mapInPandas(neighbours, "sums binary").collect():
-        vectors += np.frombuffer(row[0], np.float32).reshape(vectors.shape)
-    vectors = vectors + index_vectors()
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+    def unit_vectors(rows: pd.DataFrame) -> pd.DataFrame:
+        vectors = index_vectors()
+        for sums in rows["sums"]:
+            vectors += np.frombuffer(sums, np.float32).reshape(vectors.shape)
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+        return pd.DataFrame({"vectors": [vectors.tobytes()]})
+
+    # One table for each of the few training tasks; only the finished vectors go to the driver.
+    found = sample.select("text").mapInPandas(neighbours, "sums binary").groupBy().applyInPandas(unit_vectors, "vectors binary").first()
+    packed = found[0] if found else unit_vectors(pd.DataFrame({"sums": []}))["vectors"][0]
+    vectors = np.frombuffer(packed, np.float32).reshape(2 * TERMS, DIMENSIONS)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def pooled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,6 +178,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
                                 "pooled": [pool(terms.of(t), shared.value).tobytes() for t in batch["text"]]})
 
     table = sample.mapInPandas(pooled, "doc_id long, quality int, pooled binary").toPandas().sort_values(["doc_id", "pooled"])
+    shared.destroy()
     features = np.frombuffer(b"".join(table["pooled"]), np.float32).reshape(-1, 2 * DIMENSIONS)
     return train_network(features, (table["quality"].to_numpy() > 0).astype(np.float64), vectors)
 
