@@ -107,15 +107,21 @@ def _ind(col: str, level: str) -> Column:
     return F.when(F.col(col) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def feature_matrix(clean: DataFrame) -> DataFrame:
+def covariate_scaling(clean: DataFrame) -> tuple[dict, dict]:
+    """The fill value of each covariate, and mean and standard deviation of each numeric one once filled."""
+    fill = impute_values(clean)
+    return fill, standardize_params(impute(clean, fill))
+
+
+def feature_matrix(clean: DataFrame, scaling: tuple[dict, dict] | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Three feature arrays per customer: base (8), full (14) and outcome (17).
 
-    Medians, modes, means and standard deviations are fitted once over all rows and
-    applied in one projection. A covariate without any value is 0 for everyone.
+    Medians, modes, means and standard deviations are fitted once over all rows (or given
+    as ``scaling``) and applied in one projection, which also passes on the columns named
+    in ``keep``. A covariate without any value is 0 for everyone.
     """
-    fill = impute_values(clean)
-    imputed = impute(clean, fill)
-    params = standardize_params(imputed)
+    fill, params = scaling or covariate_scaling(clean)
     z = [((F.coalesce(F.col(c).cast("double"), F.lit(fill.get(c, m))) - F.lit(m)) / F.lit(s))
          for c, (m, s) in params.items()]
     zip_filled = F.coalesce(F.col("zip_code"), F.lit(fill["zip_code"]))
@@ -124,7 +130,7 @@ def feature_matrix(clean: DataFrame) -> DataFrame:
     full = base + [_ind("offer", lv) for lv in OFFER_LEVELS] + [_ind("channel", lv) for lv in CHANNEL_LEVELS]
     t = treatment_label()
     outcome = base + [F.when(t == F.lit(lbl), 1.0).otherwise(0.0) for lbl in TREATMENT_LABELS]
-    return clean.select("customer_id", F.array(*base).alias("base"), F.array(*full).alias("full"),
+    return clean.select("customer_id", *keep, F.array(*base).alias("base"), F.array(*full).alias("full"),
                         F.array(*outcome).alias("outcome"))
 
 

@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promoscope.functions.labels import TREATMENT_LABELS
+from promoscope.functions.labels import TREATMENT_LABELS, TREATMENTS, ZIP_LEVELS
 
 TOL = 1e-12
 MAX_ITER = 2000
@@ -91,6 +91,23 @@ def outcome_counterfactuals(base: str, fit: dict, n_base: int = 8) -> Column:
     return F.array(*[sigmoid(eta + F.lit(float(coef[n_base + t]))) for t in range(len(TREATMENT_LABELS))])
 
 
+def outcome_weights(fit: dict, params: dict) -> list[tuple[str, float]]:
+    """An outcome model as (term, weight) pairs over raw covariates, offer and channel, the
+    form in which deployed models are stored. ``params`` holds the mean and standard
+    deviation by which each numeric covariate was standardised for the fit."""
+    coef = [float(c) for c in fit["coef"]]
+    intercept = fit["intercept"]
+    slopes = []
+    for w, (name, (mean, sd)) in zip(coef, params.items()):
+        slopes.append((name, w / sd))
+        intercept -= w * mean / sd
+    n = len(params)
+    slopes += [(f"zip_code={level}", w) for level, w in zip(ZIP_LEVELS, coef[n:])]
+    n += len(ZIP_LEVELS)
+    slopes += [(f"offer={offer}*channel={channel}", w) for (offer, channel), w in zip(TREATMENTS, coef[n:])]
+    return [("intercept", intercept), *slopes]
+
+
 def softmax_columns(base: str, fit: dict) -> list[Column]:
     """Class probabilities of a multinomial model, as expressions."""
     etas = [linear_eta(base, fit["intercepts"][k], fit["coef"][k]) for k in range(len(fit["intercepts"]))]

@@ -4,6 +4,8 @@ and the pilot cohorts and their sizes."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,27 @@ def _with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(fm.join(features.stratified_split(clean), "customer_id", "inner"))
 
 
+@dataclass
+class ResponseModel:
+    """A conversion model fitted on all customers of a run.
+
+    ``terms`` are its (term, weight) pairs over raw columns. ``scores`` has one row per
+    customer: its clean columns and ``p``, its probability under each of the nine
+    treatments, missing covariates filled."""
+
+    terms: list[tuple[str, float]]
+    scores: DataFrame
+
+
+def fit_response_model(clean: DataFrame) -> ResponseModel:
+    """Fits the outcome model on every clean customer and scores them all with it."""
+    scaling = features.covariate_scaling(clean)
+    fm = checkpoint(features.feature_matrix(clean, scaling, keep=tuple(c for c in clean.columns if c != "customer_id")))
+    fit = models.fit_logistic(fm, "outcome", "conversion", models.penalty_for(fm.count()))
+    scores = fm.select(*clean.columns, models.outcome_counterfactuals("base", fit).alias("p"), F.lit(True).alias("_complete"))
+    return ResponseModel(models.outcome_weights(fit, scaling[1]), scores)
+
+
 def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the conversion model on base features plus treatment indicators."""
     fm = _features(spark, data_dir)
@@ -58,6 +81,29 @@ def base_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.select("customer_id", models.logistic_score("base", fit).alias("score"))
 
 
+def uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's conversion probability under every offer, from one model per offer
+    fitted on the customers who got it, and what each promotion adds to No Offer.
+
+    An offer that every one of its customers took, or none did, has no model: its columns
+    are null."""
+    clean = clean_customers(spark, data_dir)
+    fm = checkpoint(features.feature_matrix(clean, keep=("offer", "conversion")))
+    outcomes = {r["offer"]: (r["n"], r["bought"]) for r in fm.groupBy("offer").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("conversion").alias("bought")).collect()}
+    scores = {}
+    for name, offer in (("p_none", "No Offer"), ("p_discount", "Discount"), ("p_bogo", "Buy One Get One")):
+        n, bought = outcomes.get(offer, (0, 0))
+        if 0 < bought < n:
+            fit = models.fit_logistic(fm.filter(F.col("offer") == offer), "base", "conversion", models.penalty_for(n))
+            scores[name] = models.logistic_score("base", fit)
+        else:
+            scores[name] = F.lit(None).cast("double")
+    scored = fm.select("customer_id", *[p.alias(name) for name, p in scores.items()])
+    return scored.select("*", (F.col("p_discount") - F.col("p_none")).alias("uplift_discount"),
+                         (F.col("p_bogo") - F.col("p_none")).alias("uplift_bogo"))
+
+
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic model (C = 1) on the full features of the training split, scoring the test split."""
     d = _with_split(spark, data_dir)

@@ -6,20 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from promoscope.operators import causal, describe, features, inference, models, pilot, policy, scoring
+from promoscope.operators import features, models, pilot, policy, segments
 from promoscope.plans import campaign as campaign_jobs
-from promoscope.plans import logs as log_jobs
 from promoscope.plans import modeling as model_jobs
-from promoscope.plans import segmentation as segment_jobs
-from promoscope.plans import targeting as target_jobs
-from promoscope.plans.inputs import LATEST_MODEL, PREVIOUS_MODEL, clean_customers, cost_table, weights_table
+from promoscope.plans.inputs import clean_customers, cost_table
 from promoscope.session import checkpoint, fresh_dir
-from promoscope.sources import campaign
-
-
-def _fitted_wide(fm: DataFrame, fit: dict) -> DataFrame:
-    return fm.select("customer_id", "history", models.outcome_counterfactuals("base", fit).alias("p"),
-                     F.lit(True).alias("_complete"))
 
 
 def policy_eval_compare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +71,82 @@ def _save(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str
     return back
 
 
+def _write_tables(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> list[tuple]:
+    """Writes each table to its own folder under ``out``, those with one row per scenario and
+    customer partitioned by scenario; returns a row of ``_written`` for each."""
+    rows = []
+    for name, table in tables.items():
+        path = f"{out}/{name}"
+        written = Observation()
+        writer = table.observe(written, F.count(F.lit(1)).alias("n")).write
+        if {"scenario_set", "scenario", "customer_id"} <= set(table.columns):
+            writer = writer.partitionBy("scenario_set", "scenario")
+        writer.parquet(path)
+        rows.append((name, "parquet", path, written.get["n"], spark.read.parquet(path).count()))
+    return rows
+
+
+def _targeting_tables(spark: SparkSession, data_dir: str, model: model_jobs.ResponseModel) -> dict[str, DataFrame]:
+    """What a targeting run hands on: its model, the most profitable treatment of every
+    customer under each cost scenario, the profit summary, and the customers selected
+    under the contact limit and budget at default mid_cost."""
+    best = checkpoint(policy.best_treatment(model.scores, policy.load_scenarios(cost_table(spark, data_dir))))
+    planned = best.filter((F.col("scenario_set") == "default") & (F.col("scenario") == "mid_cost"))
+    planned = checkpoint(planned.drop("scenario_set", "scenario")
+                                .join(model.scores.select("customer_id", "history"), "customer_id"))
+    return {"response_model": spark.createDataFrame(model.terms, "term string, weight double"),
+            "targets": best,
+            "profit_summary": policy.profit_summary(policy.ranked_targets(best)),
+            "selected_targets": policy.constrained_targets(planned).filter("selected").drop("selected")}
+
+
+def campaign_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main targeting run. Fits a response model on all clean customers, prices the nine
+    treatments for each of them and returns the most profitable one under every cost scenario.
+
+    Writes to a new folder under the work root: ``response_model`` (in the form deployed
+    models are stored in), ``targets`` partitioned by scenario, ``profit_summary`` and
+    ``selected_targets``. An offer without a cost rate ends the run."""
+    out = fresh_dir(spark, "campaign_targeting")
+    model = model_jobs.fit_response_model(clean_customers(spark, data_dir))
+    _write_tables(spark, out, _targeting_tables(spark, data_dir, model))
+    return spark.read.parquet(f"{out}/targets").select(
+        "scenario_set", "scenario", "customer_id", "recommend_offer", "recommend_channel", "p_conv",
+        "expected_profit")
+
+
+def _pilot_tables(clean: DataFrame, scores: DataFrame) -> dict[str, DataFrame]:
+    """The pilot's arms and what its design rests on: the profile of everyone, the top tenth and
+    the top twentieth, rates per past offer in the pilot, the Discount gap per score
+    decile, and sample sizes from each cohort's own conversion rate."""
+    enrolled = checkpoint(pilot.enrol_pilot(scores))
+    cohorts = pilot.pilot_cohorts(scores, enrolled)
+    profile = checkpoint(pilot.cohort_profile(cohorts, clean))
+    return {"arms": enrolled,
+            "cohort_profile": profile,
+            "cohort_offer_rates": pilot.cohort_offer_rates(cohorts, clean),
+            "decile_rate_gap": pilot.decile_rate_gap(pilot.score_deciles(scores), clean),
+            "cohort_sample_size": pilot.cohort_sample_size(profile)}
+
+
+def pilot_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits a purchase score, enrols the best-scored tenth of customers in the pilot and
+    returns the arm each was drawn into. Writes the arms and the pilot's design tables
+    to a new folder under the work root."""
+    out = fresh_dir(spark, "pilot_enrolment")
+    scores = checkpoint(model_jobs.base_scores(spark, data_dir))
+    _write_tables(spark, out, _pilot_tables(clean_customers(spark, data_dir), scores))
+    return spark.read.parquet(f"{out}/arms")
+
+
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the targets (Parquet, partitioned by scenario set and scenario), the profit
-    summary (JSON and CSV) and the clean customers, reads each back, and lists them with
-    the rows written and read."""
+    """Writes the targets of a response model fitted here (Parquet, partitioned by scenario set
+    and scenario), the profit summary (JSON and CSV) and the clean customers, reads each
+    back, and lists them with the rows written and read."""
     out = fresh_dir(spark, "results")
     clean = clean_customers(spark, data_dir)
     scen = policy.load_scenarios(cost_table(spark, data_dir))
-    best = checkpoint(policy.best_treatment(scoring.counterfactual_wide(clean, weights_table(spark, data_dir)), scen))
+    best = checkpoint(policy.best_treatment(model_jobs.fit_response_model(clean).scores, scen))
     summary = checkpoint(policy.profit_summary(policy.ranked_targets(best)))
     rows = []
     for name, df, fmt, parts in (("targets", best, "parquet", ["scenario_set", "scenario"]),
@@ -100,55 +159,46 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, rows)
 
 
-def _run_steps(spark: SparkSession, data_dir: str, label: str, steps) -> DataFrame:
-    out = fresh_dir(spark, label)
-    rows = []
-    for name, job in steps:
-        path = f"{out}/{name}"
-        written = Observation()
-        job(spark, data_dir).observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-        rows.append((name, "parquet", path, written.get["n"], spark.read.parquet(path).count()))
-    return _written(spark, rows)
-
-
 def campaign_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch analysis: load and profile the campaign file, describe and test it,
     fit and evaluate response models, segment, estimate treatment effects, choose and
-    constrain the targeting policy, size a pilot, and write every result table. Returns
-    one row per table written."""
-    steps = [
-        ("clean_customers", campaign_jobs.load_campaign),
-        ("quality_profile", campaign_jobs.quality_profile),
-        ("rate_by_dimension", campaign_jobs.rate_by_dimension),
-        ("rate_pivot", campaign_jobs.rate_pivot),
-        ("chi2_tests", campaign_jobs.fdr_adjust),
-        ("correlations", campaign_jobs.correlation_matrix),
-        ("ols_coefficients", campaign_jobs.ols_robust),
-        ("ols_fit", campaign_jobs.ols_fit_stats),
-        ("logistic_scores", model_jobs.logistic_scores),
-        ("outcome_model", model_jobs.outcome_model),
-        ("kmeans_segments", model_jobs.kmeans_segments),
-        ("pca", model_jobs.pca_project),
-        ("dr_holdout", model_jobs.dr_holdout),
-        ("targets", target_jobs.best_treatment),
-        ("profit_summary", target_jobs.profit_summary),
-        ("policy_benchmarks", target_jobs.policy_benchmarks),
-        ("constrained_targets", target_jobs.constrained_targets),
-        ("segment_summary", segment_jobs.segment_summary),
-        ("cohort_sample_size", model_jobs.cohort_sample_size),
-    ]
-    return _run_steps(spark, data_dir, "campaign_analysis_run", steps)
+    constrain the targeting policy by the model fitted here, size a pilot, and write
+    every result table. Returns one row per table written."""
+    out = fresh_dir(spark, "campaign_analysis_run")
+    analyses = {
+        "clean_customers": campaign_jobs.load_campaign,
+        "quality_profile": campaign_jobs.quality_profile,
+        "rate_by_dimension": campaign_jobs.rate_by_dimension,
+        "rate_pivot": campaign_jobs.rate_pivot,
+        "chi2_tests": campaign_jobs.fdr_adjust,
+        "correlations": campaign_jobs.correlation_matrix,
+        "ols_coefficients": campaign_jobs.ols_robust,
+        "ols_fit": campaign_jobs.ols_fit_stats,
+        "logistic_scores": model_jobs.logistic_scores,
+        "kmeans_segments": model_jobs.kmeans_segments,
+        "pca": model_jobs.pca_project,
+        "dr_holdout": model_jobs.dr_holdout,
+    }
+    rows = []
+    for name, job in analyses.items():
+        rows += _write_tables(spark, out, {name: job(spark, data_dir)})
+    clean = clean_customers(spark, data_dir)
+    model = model_jobs.fit_response_model(clean)
+    targeting = _targeting_tables(spark, data_dir, model)
+    mid_cost = targeting["targets"].filter((F.col("scenario_set") == "default") & (F.col("scenario") == "mid_cost"))
+    rows += _write_tables(spark, out, targeting | {
+        "policy_benchmarks": policy.policy_benchmarks(
+            model.scores, policy.load_scenarios(cost_table(spark, data_dir)), policy.treatment_shares(clean)),
+        "segment_summary": segments.segment_summary(segments.rule_segments(clean), mid_cost)})
+    scores = checkpoint(model_jobs.base_scores(spark, data_dir))
+    rows += _write_tables(spark, out, _pilot_tables(clean, scores))
+    return _written(spark, rows)
 
 
 def pilot_design_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stand-alone pilot job: score customers, cut nested cohorts, profile them, compare
-    offers by decile and size follow-up experiments, writing each table."""
-    steps = [
-        ("score_cohorts", model_jobs.score_cohorts),
-        ("cohort_profile", model_jobs.cohort_profile),
-        ("cohort_offer_rates", model_jobs.cohort_offer_rates),
-        ("score_deciles", model_jobs.score_deciles),
-        ("decile_rate_gap", model_jobs.decile_rate_gap),
-        ("cohort_sample_size", model_jobs.cohort_sample_size),
-    ]
-    return _run_steps(spark, data_dir, "pilot_design_run", steps)
+    """The stand-alone pilot job: fits a purchase score, cuts nested cohorts, profiles them,
+    compares offers by decile, sizes follow-up experiments and draws the arms. Returns
+    one row per table written."""
+    scores = checkpoint(model_jobs.base_scores(spark, data_dir))
+    tables = {"scores": scores} | _pilot_tables(clean_customers(spark, data_dir), scores)
+    return _written(spark, _write_tables(spark, fresh_dir(spark, "pilot_design_run"), tables))
