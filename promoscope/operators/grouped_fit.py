@@ -1,11 +1,11 @@
-"""Many small L2 logistic fits at once (one per bootstrap replicate), by Newton's method.
+"""Many L2 logistic fits at once, one per bootstrap resample, by Newton's method.
 
 Fitting hundreds of replicate models one after another would be mostly scheduling.
-Here every Newton step is one distributed pass: each task sums, with NumPy, the
-weighted gradient and Hessian of every replicate present in its rows; Spark adds the
-partial sums per replicate. Only (replicates x parameters^2) numbers reach the driver,
-which solves the small Newton systems and sends the new coefficients back in the next
-pass's closure.
+Here every Newton step is one distributed pass over the rows as they are: each task draws
+the rows' weights in all replicates, sums the weighted gradients and Hessians with
+NumPy, and Spark adds the partial sums. Only (replicates x parameters^2) numbers reach the
+driver, which solves the small Newton systems and sends the new coefficients back in the
+next pass's closure.
 
 Objective per replicate r with weights w: sum_i w_i loss_i / W_r + ||slopes||^2 / (2 W_r),
 W_r = sum_i w_i (C = 1 scaled by the resample size). Intercepts are not penalised.
@@ -13,12 +13,20 @@ W_r = sum_i w_i (C = 1 scaled by the resample size). Intercepts are not penalise
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+TASKS_ADDED = 64  # tasks whose sums are added together first
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
+
+
 def _design(xs) -> np.ndarray:
     x = np.asarray(list(xs), dtype=float)
     return np.hstack([np.ones((x.shape[0], 1)), x])
@@ -30,86 +38,104 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _partial_sums(params: dict, n_classes: int, d: int):
-    """Per-partition sums of gradient, Hessian, weight and loss per replicate, as long rows."""
-    k = max(n_classes, 1)
-    size = k * d
+def poisson_weights(row_seeds: np.ndarray, replicates: np.ndarray) -> np.ndarray:
+    """How often each row is in each replicate of an ordinary bootstrap: independent Poisson(1)
+    draws, one row of the result per seed and one column per replicate.
+
+    The draws hash the row's seed and the replicate's number, so every pass over the data
+    and every retried task sees the same resamples, and no list of drawn rows is kept."""
+    with np.errstate(over="ignore"):
+        z = row_seeds.astype(np.uint64)[:, None] + (replicates.astype(np.uint64) + np.uint64(1)) * _GOLDEN
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z ^= z >> np.uint64(31)
+    return np.searchsorted(_POISSON_CDF, (z >> np.uint64(11)) / 2.0 ** 53, side="right").astype(float)
+
+
+def _newton_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray, beta: np.ndarray, n_classes: int) -> np.ndarray:
+    """Weighted gradient, Hessian, weight and loss of one model over some rows, as one vector."""
+    if n_classes == 0:
+        p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+        g = x.T @ (w * (p - y))
+        h = (x * (w * p * (1 - p))[:, None]).T @ x
+        loss = -np.sum(w * np.log(np.clip(np.where(y == 1, p, 1 - p), 1e-300, 1)))
+    else:
+        k, d = n_classes, x.shape[1]
+        p = _softmax(x @ beta.reshape(k, d).T)
+        own = np.eye(k)[y.astype(int)]
+        g = (((p - own) * w[:, None]).T @ x).reshape(-1)
+        # Row i adds w_i (diag(p_i) - p_i p_i') (x) x_i x_i': the second part is one product.
+        px = (p[:, :, None] * x[:, None, :]).reshape(len(x), k * d)
+        h = -(px * w[:, None]).T @ px
+        for c in range(k):
+            h[c * d:(c + 1) * d, c * d:(c + 1) * d] += (x * (w * p[:, c])[:, None]).T @ x
+        loss = -np.sum(w * np.log(np.clip(np.sum(p * own, axis=1), 1e-300, 1)))
+    return np.concatenate([g, h.reshape(-1), [w.sum(), loss]])
+
+
+def replicate_sums(rows: DataFrame, replicates: list[int], sums_of: Callable) -> dict[int, np.ndarray]:
+    """For each replicate, the sum over all rows of ``sums_of(batch, replicate, weights)``, a vector
+    that is additive over batches of rows. ``rows`` has a column row_seed.
+
+    Tasks add up their batches; groups of tasks are added next, then the groups, so that no
+    task meets a vector of every other task."""
+    numbers = np.array(sorted(replicates))
 
     def run(batches):
-        acc = {}
-        for pdf in batches:
-            for r, part in pdf.groupby("replicate"):
-                x = _design(part["x"])
-                w = part["w"].to_numpy(dtype=float)
-                y = part["y"].to_numpy()
-                beta = params[int(r)]
-                if n_classes == 0:
-                    eta = x @ beta
-                    p = 1.0 / (1.0 + np.exp(-eta))
-                    g = x.T @ (w * (p - y))
-                    h = (x * (w * p * (1 - p))[:, None]).T @ x
-                    loss = -np.sum(w * (y * np.log(np.clip(p, 1e-300, 1)) + (1 - y) * np.log(np.clip(1 - p, 1e-300, 1))))
-                else:
-                    b = beta.reshape(k, d)
-                    p = _softmax(x @ b.T)
-                    yy = np.zeros_like(p)
-                    yy[np.arange(len(y)), y.astype(int)] = 1.0
-                    g = ((p - yy) * w[:, None]).T @ x
-                    g = g.reshape(-1)
-                    xw = x * w[:, None]
-                    h = np.zeros((k, d, k, d))
-                    for a in range(k):
-                        for c in range(a, k):
-                            coef = p[:, a] * ((1.0 if a == c else 0.0) - p[:, c])
-                            blk = (xw * coef[:, None]).T @ x
-                            h[a, :, c, :] = blk
-                            h[c, :, a, :] = blk.T
-                    h = h.reshape(size, size)
-                    loss = -np.sum(w * np.log(np.clip(p[np.arange(len(y)), y.astype(int)], 1e-300, 1)))
-                cur = acc.get(int(r))
-                vec = np.concatenate([g, h.reshape(-1), [w.sum(), loss]])
-                acc[int(r)] = vec if cur is None else cur + vec
-        if acc:
-            keys = sorted(acc)
-            yield pd.DataFrame({"replicate": np.array(keys, dtype="int32"),
-                                "v": [acc[r].tolist() for r in keys]})
-    return run
+        total = None
+        for batch in batches:
+            if len(batch):
+                weights = poisson_weights(batch["row_seed"].to_numpy(), numbers)
+                part = sums_of(batch, numbers, weights)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"replicate": numbers.astype("int32"), "v": list(total)})
+
+    schema = "replicate int, tasks int, v array<double>"
+    parts = rows.mapInPandas(run, "replicate int, v array<double>").select(
+        "replicate", F.floor(F.spark_partition_id() / TASKS_ADDED).cast("int").alias("tasks"), "v")
+    by_group = parts.groupBy("replicate", "tasks").applyInPandas(_add_vectors, schema)
+    summed = by_group.groupBy("replicate").applyInPandas(_add_vectors, schema).toPandas()
+    return {int(r): np.asarray(v, dtype=float) for r, v in zip(summed["replicate"], summed["v"], strict=True)}
 
 
 def _add_vectors(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"replicate": rows["replicate"].iloc[:1], "v": [np.sum(np.stack(rows["v"].to_list()), axis=0)]})
-
-
-def grouped_logistic(rows: DataFrame, features: str, label: str, n_features: int, start: dict,
-                     n_classes: int = 0, tol: float = 1e-7) -> dict:
-    """Fits one model per replicate. ``rows`` has columns replicate, ``features``
-    (array<double>), ``label`` and w (the replicate weight). ``n_classes`` 0 means a
-    binary model; otherwise a multinomial one over labels 0..n_classes-1. ``start``
-    maps each replicate to its starting coefficients (intercept first). Returns the
-    fitted coefficients per replicate.
-
-    Newton steps are halved while they would raise the penalised loss, and every replicate
-    goes on until its step is below ``tol``. The loss is convex, so this ends; a replicate
-    whose step shrinks to nothing first is an error that names it."""
-    d = n_features + 1
-    k = max(n_classes, 1)
-    size = k * d
-    data = rows.select("replicate", F.col(features).alias("x"), F.col(label).alias("y"), "w").persist()
-    params = {int(r): np.asarray(v, dtype=float).reshape(-1) for r, v in start.items()}
+    return rows.iloc[:1].assign(v=[np.sum(np.stack(rows["v"].to_list()), axis=0)])
+
+
+def bootstrap_logistic(rows: DataFrame, features: str, label: str, start: np.ndarray, replicates: int,
+                       n_classes: int = 0, tol: float = 1e-8) -> dict[int, np.ndarray]:
+    """Refits one model on each of ``replicates`` ordinary bootstrap resamples of all rows.
+
+    ``rows`` has columns ``features`` (array<double>), ``label`` and row_seed (see
+    ``poisson_weights``). ``n_classes`` 0 means a binary model; otherwise a multinomial one
+    over labels 0..n_classes-1. Every fit starts at ``start``, the coefficients of the
+    fit to the rows themselves (intercept first). Returns the coefficients per replicate.
+
+    Newton steps are halved while they would raise the penalised loss. A replicate is done
+    after the step that promises to lower its loss by less than ``tol``; the size of a step says
+    less, since a multinomial model's intercepts can move together at almost no cost. The
+    loss is convex, so this ends; a replicate whose step shrinks to nothing first is an
+    error that names it."""
+    data = rows.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"), "row_seed").persist()
+    start = np.asarray(start, dtype=float).reshape(-1)
+    size = len(start)
+    params = dict.fromkeys(range(replicates), start)
     penalty = np.ones(size)
-    for c in range(k):
-        penalty[c * d] = 1e-9
+    penalty[::size // max(n_classes, 1)] = 1e-9
     width = size + size * size + 2
     accepted: dict[int, tuple] = {}  # replicate: (coefficients, loss, step, share of the step tried)
     going = set(params)
     while going:
         tried = {r: params[r] for r in going}
-        parts = data.where(F.col("replicate").isin(sorted(going))).mapInPandas(
-            _partial_sums(tried, n_classes, d), "replicate int, v array<double>")
-        summed = parts.groupBy("replicate").applyInPandas(_add_vectors, "replicate int, v array<double>").toPandas()
-        going &= set(summed["replicate"])
-        for r, vec in zip(summed["replicate"].tolist(), summed["v"], strict=True):
-            vec = np.asarray(vec, dtype=float)
+
+        def sums_of(batch, numbers, weights, tried=tried):
+            x, y = _design(batch["x"]), batch["y"].to_numpy()
+            return np.stack([_newton_sums(x, y, weights[:, i], tried[r], n_classes) for i, r in enumerate(numbers.tolist())])
+
+        summed = replicate_sums(data, sorted(going), sums_of)
+        going &= set(summed)
+        for r, vec in summed.items():
             loss = float(vec[width - 1] + 0.5 * np.sum(penalty * params[r] ** 2))
             if r in accepted and loss > accepted[r][1] + 1e-10 * abs(accepted[r][1]):
                 start_at, before, step, share = accepted[r]
@@ -123,7 +149,7 @@ def grouped_logistic(rows: DataFrame, features: str, label: str, n_features: int
             step = np.linalg.lstsq(h, g, rcond=None)[0]
             accepted[r] = (params[r], loss, step, 1.0)
             params[r] = params[r] - step
-            if np.max(np.abs(step), initial=0.0) < tol:
+            if g @ step < tol:
                 going.discard(r)
     data.unpersist()
     return params

@@ -4,72 +4,62 @@ the full-data and holdout estimates."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promoscope.functions.labels import TREATMENTS
-from promoscope.operators import causal, features, models
-from promoscope.operators.grouped_fit import grouped_logistic
-from promoscope.plans.inputs import clean_customers
-from promoscope.plans.modeling import _features, _with_split, dr_holdout
-from promoscope.session import checkpoint
+from promoscope.functions.keyhash import key_hash
+from promoscope.functions.labels import TREATMENT_LABELS
+from promoscope.operators import causal, models
+from promoscope.operators.grouped_fit import bootstrap_logistic, replicate_sums
+from promoscope.plans.modeling import _features, dr_holdout
 
-N_T = len(TREATMENTS)
+N_T = len(TREATMENT_LABELS)
 N_BASE = 8
 
 
-def _dot(coef: str, offset: int, feats: str, n: int) -> Column:
-    """coef[offset] + sum_j coef[offset + 1 + j] * feats[j] for per-row coefficient arrays."""
-    return F.aggregate(F.sequence(F.lit(1), F.lit(n)), F.element_at(coef, offset + 1),
-                       lambda acc, j: acc + F.element_at(coef, j + offset + 1) * F.element_at(feats, j))
-
-
-def _mu(coef: str) -> Column:
-    eta = _dot(coef, 0, "base", N_BASE)
-    return F.array(*[F.lit(1.0) / (F.lit(1.0) + F.exp(-(eta + F.element_at(coef, N_BASE + 2 + t))))
-                     for t in range(N_T)])
-
-
-def _propensity(coef: str) -> Column:
-    d = N_BASE + 1
-    etas = F.array(*[_dot(coef, k * d, "base", N_BASE) for k in range(N_T)])
-    m = F.array_max(etas)
-    exps = F.transform(etas, lambda z: F.exp(z - m))
-    total = F.aggregate(exps, F.lit(0.0), lambda a, b: a + b)
-    return F.element_at(exps, F.col("t") + 1) / total
-
-
-def bootstrap_dr(spark: SparkSession, data_dir: str, replicates: int = 200, size: int = 15000,
-                 seed: int = 42, floor: float = 0.01) -> DataFrame:
-    """Doubly robust means per replicate: both nuisance models refitted on each
-    class-balanced resample of the training split (grouped Newton fits), then evaluated
-    on the fixed test split. Returns (replicate, treatment, mu_model, mu_dr, support)."""
-    d = _with_split(spark, data_dir)
-    train = d.filter(F.col("split") == "train")
-    n = train.count()
-    out0 = models.fit_logistic(train, "outcome", "conversion", models.penalty_for(n))
-    prop0 = models.fit_multinomial(train, "base", "t", models.penalty_for(n), N_T)
-    weights = features.bootstrap_resample(train.select("customer_id", "conversion"), replicates, size, seed)
-    rows = checkpoint(weights.join(train, "customer_id", "inner").withColumnRenamed("weight", "w"))
-    start_out = {r: np.concatenate([[out0["intercept"]], out0["coef"]]) for r in range(replicates)}
-    start_prop = {r: np.hstack([prop0["intercepts"][:, None], prop0["coef"]]).reshape(-1) for r in range(replicates)}
-    out_fit = grouped_logistic(rows, "outcome", "conversion", N_BASE + N_T, start_out)
-    prop_fit = grouped_logistic(rows, "base", "t", N_BASE, start_prop, n_classes=N_T)
-    coef = spark.createDataFrame(
-        [(int(r), [float(x) for x in out_fit[r]], [float(x) for x in prop_fit[r]]) for r in out_fit],
-        "replicate int, ob array<double>, pb array<double>")
-    test = d.filter(F.col("split") == "test").select("treatment", "conversion", "base", "t")
-    # The coefficient table has one row per replicate (bounded by the replicate count).
-    ev = test.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))) \
-             .join(F.broadcast(coef), "replicate", "inner") \
-             .select("replicate", "treatment", "conversion", _mu("ob").alias("mu"),
-                     _propensity("pb").alias("propensity"))
-    return causal.dr_means(ev, floor=floor, by=("replicate",))
+def _dr_sums(outcome: dict[int, np.ndarray], propensity: dict[int, np.ndarray], floor: float):
+    """Weighted sums of the doubly robust scores under each replicate's two models."""
+    def sums_of(batch, numbers, weights):
+        base = np.stack(batch["base"].to_list())
+        x = np.hstack([np.ones((len(base), 1)), base])
+        t, y = batch["t"].to_numpy(), batch["conversion"].to_numpy(dtype=float)
+        hit = np.eye(N_T)[t]
+        out = []
+        for i, r in enumerate(numbers.tolist()):
+            b, w = outcome[r], weights[:, i]
+            mu = 1.0 / (1.0 + np.exp(-((x @ b[:N_BASE + 1])[:, None] + b[None, N_BASE + 1:])))
+            eta = x @ propensity[r].reshape(N_T, N_BASE + 1).T
+            e = np.exp(eta - eta.max(axis=1, keepdims=True))
+            e = np.clip(e / e.sum(axis=1, keepdims=True), floor, 1.0)
+            scores = mu + hit * (y[:, None] - mu) / e
+            out.append(np.concatenate([w @ scores, [w.sum()]]))
+        return np.stack(out)
+    return sums_of
+
+
+def bootstrap_dr(rows: DataFrame, replicates: int = 200, seed: int = 42, floor: float = 0.01) -> DataFrame:
+    """Doubly robust treatment means on ordinary bootstrap resamples of all customers, as
+    (replicate, treatment, mu_dr).
+
+    Each replicate refits the outcome and the propensity model on its resample and takes the
+    means over that same resample, so the spread holds the error of both. ``rows`` has
+    columns customer_id, base, outcome, t (treatment index) and conversion."""
+    n = rows.count()
+    outcome = models.fit_logistic(rows, "outcome", "conversion", models.penalty_for(n))
+    propensity = models.fit_multinomial(rows, "base", "t", models.penalty_for(n), N_T)
+    drawn = rows.withColumn("row_seed", key_hash(seed, "bootstrap", "customer_id"))
+    b = bootstrap_logistic(drawn, "outcome", "conversion", np.append(outcome["intercept"], outcome["coef"]), replicates)
+    e = bootstrap_logistic(drawn, "base", "t", np.hstack([propensity["intercepts"][:, None], propensity["coef"]]),
+                           replicates, n_classes=N_T)
+    sums = replicate_sums(drawn.select("row_seed", "base", "t", "conversion"), range(replicates), _dr_sums(b, e, floor))
+    means = [(r, label, float(v[k] / v[-1])) for r, v in sums.items() for k, label in enumerate(TREATMENT_LABELS)]
+    return rows.sparkSession.createDataFrame(means, "replicate int, treatment string, mu_dr double")
 
 
 def dr_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles 2.5, 50 and 97.5 of the doubly robust means over 200 refitted replicates."""
-    per = bootstrap_dr(spark, data_dir)
+    """Percentiles 2.5, 50 and 97.5 of the doubly robust means over 200 resamples of all
+    customers, both models refitted on each."""
+    per = bootstrap_dr(_features(spark, data_dir))
     # At most one value per replicate in each treatment group.
     return per.groupBy("treatment").agg(
         F.count(F.lit(1)).alias("replicates"),

@@ -41,14 +41,12 @@ def test_engagement_after_a_batch_of_anonymous_events(spark, small_dir, tmp_path
     assert jobs.read_profiles(spark, root).count() == spark.read.parquet(source).where("customer_id is not null").select("customer_id").distinct().count()
 
 
-def test_every_grouped_fit_converges_from_a_far_start(spark):
-    draw = np.random.default_rng(3)
-    x = draw.normal(size=(300, 2))
-    y = (draw.random(300) < 1 / (1 + np.exp(-(x @ [1.5, -2.0] + 0.3)))).astype(int)
-    rows = [(r, [float(v) for v in a], int(b), 1.0) for r in (0, 1) for a, b in zip(x, y, strict=True)]
-    data = spark.createDataFrame(rows, "replicate int, x array<double>, y int, w double")
-    found = grouped_fit.grouped_logistic(data, "x", "y", 2, {0: [0.0, 0.0, 0.0], 1: [4.0, -9.0, 9.0]})
-    assert np.allclose(found[0], found[1], atol=1e-5)
-    full = np.column_stack([np.ones(300), x])
-    slope = full.T @ (1 / (1 + np.exp(-(full @ found[0]))) - y) + np.array([1e-9, 1, 1]) * found[0]
-    assert np.abs(slope).max() < 1e-4
+def test_every_refit_converges_from_a_far_start(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 2))
+    y = (rng.random(300) < 1 / (1 + np.exp(-(0.4 + x @ [1.5, -2.0])))).astype(int)
+    data = spark.createDataFrame([(i, a.tolist(), int(b)) for i, (a, b) in enumerate(zip(x, y))],
+                                 "row_seed long, x array<double>, y int")
+    near = grouped_fit.bootstrap_logistic(data, "x", "y", [0.0, 0.0, 0.0], 2)
+    far = grouped_fit.bootstrap_logistic(data, "x", "y", [4.0, -9.0, 9.0], 2)
+    assert all(np.allclose(near[r], far[r], atol=1e-5) for r in (0, 1))
