@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from promoscope.plans import logs
 from promoscope.sources.logs import CONTACT_EVENTS_SCHEMA, SCORE_LOG_SCHEMA
 from promoscope.streaming import jobs
 
@@ -90,3 +91,16 @@ def test_daily_engagement_drops_events_later_than_three_days(spark):
     path = jobs.daily_engagement(jobs.file_stream(spark, f"{src}/d", CONTACT_EVENTS_SCHEMA), out)
     got = {(r["event_type"], r["channel"]): (r["events"], r["customers"]) for r in spark.read.parquet(path).collect()}
     assert got == {("impression", "Web"): (1, 1), ("impression", "Phone"): (1, 1)}
+
+
+def _score_folder(spark) -> str:
+    """A data folder whose score log is a folder of two Parquet files, with made-up scorings."""
+    rows = [(i, T0 + dt.timedelta(days=i % 14), T0, "m1", i, "Discount", "Web", 0.2, 0.5, i % 2, "{}") for i in range(40)]
+    src = tempfile.mkdtemp(prefix="tables-src-")
+    spark.createDataFrame(rows, SCORE_LOG_SCHEMA).repartition(2).write.parquet(f"{src}/score_log.parquet")
+    return src
+
+
+def test_calibration_monitor_reads_a_table_of_several_files(spark):
+    got = logs.calibration_monitor(spark, _score_folder(spark)).collect()
+    assert sorted((r["week"], r["n"]) for r in got) == [(dt.date(2026, 1, 5), 21), (dt.date(2026, 1, 12), 19)]
