@@ -111,3 +111,8 @@ def test_daily_engagement_reads_a_table_of_several_files(spark):
     spark.createDataFrame([_event(i, i, i) for i in range(20)], CONTACT_EVENTS_SCHEMA).repartition(2).write.parquet(
         f"{src}/contact_events.parquet")
     assert sum(r["events"] for r in logs.daily_engagement_stream(spark, src).collect()) == 20
+
+
+def test_overlap_monitor_reads_a_table_of_several_files(spark):
+    got = logs.overlap_monitor(spark, _score_folder(spark)).collect()
+    assert sorted((r["week"], r["n"]) for r in got) == [(dt.date(2026, 1, 5), 21), (dt.date(2026, 1, 12), 19)]
