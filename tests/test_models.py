@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from promoscope.operators import models, newton
 from promoscope.plans import modeling
 from promoscope.plans.modeling import _features
 
@@ -101,3 +102,33 @@ def test_saved_pipeline_round_trip(spark, small_dir):
         assert abs(after[r["customer_id"]][0] - want) < 1e-4
     job = modeling.score_saved_model(spark, small_dir)
     assert job.count() == len(full) and job.filter(F.col("score").isNull()).count() == 0
+
+
+def test_class_probabilities_compile_and_add_up(spark):
+    rng = np.random.default_rng(5)
+    fit = {"intercepts": rng.normal(size=9), "coef": rng.normal(size=(9, 8))}
+    x = rng.normal(size=(20, 8))
+    rows = spark.createDataFrame([(r.tolist(),) for r in x], "base array<double>").repartition(2)
+    fallback = spark.conf.get("spark.sql.codegen.fallback")
+    spark.conf.set("spark.sql.codegen.fallback", "false")  # an expression too long to compile is an error
+    try:
+        got = rows.select("base", models.softmax("base", fit).alias("p")).where(F.col("p")[0] >= 0).collect()
+    finally:
+        spark.conf.set("spark.sql.codegen.fallback", fallback)
+    eta = np.array([r["base"] for r in got]) @ fit["coef"].T + fit["intercepts"]
+    want = np.exp(eta) / np.exp(eta).sum(axis=1, keepdims=True)
+    assert np.allclose([r["p"] for r in got], want)
+
+
+def test_newton_fit_reaches_the_minimum_in_few_passes(spark, monkeypatch):
+    """Made-up customers of nine classes: the gradient of the penalised loss ends at 0."""
+    rng = np.random.default_rng(6)
+    x, t = rng.normal(size=(900, 8)), rng.integers(0, 9, 900)
+    rows = spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, t)], "base array<double>, t int")
+    passes, sums = [], newton.sums
+    monkeypatch.setattr(newton, "sums", lambda *a: passes.append(1) or sums(*a))
+    fit = models.fit_multinomial(rows, "base", "t", 0.01, 9)
+    e = np.exp(x @ fit["coef"].T + fit["intercepts"])
+    gap = (e / e.sum(axis=1, keepdims=True) - np.eye(9)[t]) / 900
+    assert np.abs(gap.sum(axis=0)).max() < 1e-7 and np.abs(gap.T @ x + 0.01 * fit["coef"]).max() < 1e-7
+    assert len(passes) <= 10
