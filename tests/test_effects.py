@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from promoscope.functions.labels import TREATMENT_LABELS
+from promoscope.operators import grouped_fit, newton
 from promoscope.operators.grouped_fit import bootstrap_logistic, poisson_weights
 from promoscope.plans import effects
 
@@ -67,3 +68,30 @@ def test_intervals_are_as_wide_as_the_error_and_cover_the_truth(spark):
             z.append((v.mean() - mean) / v.std())
     assert covered >= 46
     assert 0.7 < np.std(z) < 1.4
+
+
+def _refits_of_many_rows(spark, monkeypatch, label: str, n_classes: int, size: int) -> None:
+    """Refits over many made-up customers read gradients only, and end at the minimum."""
+    rows, _ = _customers(20_000, 4)
+    data = spark.createDataFrame(rows, SCHEMA).withColumn("row_seed", F.xxhash64("customer_id")).repartition(4)
+    widths, summed = set(), grouped_fit.replicate_sums
+
+    def counted(*args):
+        found = summed(*args)
+        widths.update(len(v) for v in found.values())
+        return found
+
+    monkeypatch.setattr(grouped_fit, "replicate_sums", counted)
+    fits = bootstrap_logistic(data, "base", label, np.zeros(size), 2, n_classes)
+    assert widths == {size + 1}
+    local = data.select("row_seed", "base", label).toPandas()
+    x, y = newton.design(local["base"]), local[label].to_numpy()
+    w = poisson_weights(local["row_seed"].to_numpy(), np.arange(2))
+    slopes = np.tile(np.r_[0.0, np.ones(8)], max(n_classes, 1))
+    for r, beta in fits.items():
+        g = newton.newton_sums(x, y, w[:, r], beta, n_classes)[:size] + slopes * beta
+        assert np.max(np.abs(g)) < 0.01
+
+
+def test_refits_of_many_rows_share_one_hessian(spark, monkeypatch):
+    _refits_of_many_rows(spark, monkeypatch, "conversion", 0, 9)
