@@ -95,3 +95,7 @@ def _refits_of_many_rows(spark, monkeypatch, label: str, n_classes: int, size: i
 
 def test_refits_of_many_rows_share_one_hessian(spark, monkeypatch):
     _refits_of_many_rows(spark, monkeypatch, "conversion", 0, 9)
+
+
+def test_refits_of_several_classes_share_one_hessian(spark, monkeypatch):
+    _refits_of_many_rows(spark, monkeypatch, "t", 9, 81)
