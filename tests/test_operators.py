@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import math
 import random
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from promoscope.functions.distributions import chi2_sf, f_sf, norm_ppf, norm_sf
 from promoscope.operators import causal, describe, evaluation, inference, pilot, policy
-from promoscope.operators.ordered import exact_quantiles, ordered_positions
+from promoscope.operators.ordered import exact_quantiles, narrowed_quantiles, ordered_positions
 from promoscope.functions.labels import TREATMENT_LABELS
 
 
@@ -242,3 +243,14 @@ def test_folds_are_balanced_within_class(spark, small_dir):
     for c in (0, 1):
         sizes = [sum(1 for cid, f in folds.items() if f == k and clean[cid] == c) for k in range(5)]
         assert max(sizes) - min(sizes) <= 1
+
+
+def test_narrowed_quantiles_are_exact(spark):
+    rng = np.random.default_rng(8)  # made-up values: negative, tied, far apart
+    values = {"a": np.r_[rng.normal(size=500) * 100, np.full(300, 7.5)], "b": np.array([-3.0, 1e6]), "c": np.array([2.0])}
+    rows = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs] + [("a", None)], "g string, v double")
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    got = {(r["g"], r["p"]): r["value"] for r in narrowed_quantiles(rows, ["g"], "v", probs).collect()}
+    assert len(got) == 15
+    for (g, p), value in got.items():
+        assert value == pytest.approx(np.quantile(values[g], p), rel=1e-12)
