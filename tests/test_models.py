@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from promoscope.operators import models, newton
+from promoscope.operators import latent, models, newton
 from promoscope.plans import modeling
 from promoscope.plans.modeling import _features
 
@@ -132,3 +132,18 @@ def test_newton_fit_reaches_the_minimum_in_few_passes(spark, monkeypatch):
     gap = (e / e.sum(axis=1, keepdims=True) - np.eye(9)[t]) / 900
     assert np.abs(gap.sum(axis=0)).max() < 1e-7 and np.abs(gap.T @ x + 0.01 * fit["coef"]).max() < 1e-7
     assert len(passes) <= 10
+
+
+def test_all_segmenters_move_in_the_same_passes(spark, monkeypatch):
+    rng = np.random.default_rng(7)  # made-up customers around three far points
+    points = np.array([[0.0, 0.0], [20.0, 0.0], [0.0, 20.0]])
+    x = points[rng.integers(0, 3, 300)] + rng.normal(size=(300, 2))
+    rows = spark.createDataFrame([(r.tolist(),) for r in x], "full array<double>")
+    passes, added = [], newton.added_up
+    monkeypatch.setattr(newton, "added_up", lambda parts: passes.append(1) or added(parts))
+    found = latent.best_centres(rows, "full", [2, 3, 4], [1, 2, 3])
+    assert len(passes) <= 30 and [len(found[k]) for k in (2, 3, 4)] == [2, 3, 4]
+    nearest = np.abs(found[3][:, None] - points).max(axis=2)
+    assert nearest.min(axis=0).max() < 0.5
+    labels = np.array([r[0] for r in rows.select(latent.nearest_centres("full", [found[3]])[0]).collect()])
+    assert np.array_equal(labels, ((x[:, None] - found[3]) ** 2).sum(axis=2).argmin(axis=1))

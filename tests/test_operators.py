@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
