@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+
 from promoscope.operators import text
 
 TEXTS = ["Red shoes size 42 red shoes", "red hat", "blue shoes size 42", "Blue hat, red hat", "", None, "one a b"]
@@ -35,3 +37,20 @@ def test_tfidf_weighs_each_text_without_exchanging_rows(spark):
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lsi_project_equals_a_singular_value_decomposition(spark):
+    found = text.lsi_project(text.tfidf_vectors(_texts(spark), min_df=2), k_max=3)
+    weights = _weights(2)
+    names, x = sorted({t for _, t in weights}), np.zeros((len(TEXTS), len({t for _, t in weights})))
+    for (i, t), w in weights.items():
+        x[i, names.index(t)] = w
+    u, s, _ = np.linalg.svd(x, full_matrices=False)
+    want = u[:, :3] * s[:3]
+    share = want.var(axis=0) / x.var(axis=0).sum()
+    got = np.zeros((len(TEXTS), 3))
+    for r in found.collect():
+        got[r["customer_id"], r["component"] - 1] = r["value"]
+        assert abs(r["explained"] - share[r["component"] - 1]) < 1e-9
+    assert np.allclose(np.abs(got), np.abs(want), atol=1e-9)
+    assert {r["customer_id"] for r in found.collect()} == {i for i, _ in weights}
