@@ -54,3 +54,11 @@ def test_lsi_project_equals_a_singular_value_decomposition(spark):
         assert abs(r["explained"] - share[r["component"] - 1]) < 1e-9
     assert np.allclose(np.abs(got), np.abs(want), atol=1e-9)
     assert {r["customer_id"] for r in found.collect()} == {i for i, _ in weights}
+
+
+def test_coordinates_lie_in_one_row_per_text(spark):
+    rows, explained = text.lsi_coordinates(text.tfidf_vectors(_texts(spark), min_df=2), k_max=3)
+    found = rows.collect()
+    assert len(explained) == 3 and all(len(r["lsi"]) == 3 for r in found)
+    assert len(found) == len({i for i, _ in _weights(2)})
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
