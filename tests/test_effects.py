@@ -99,3 +99,12 @@ def test_refits_of_many_rows_share_one_hessian(spark, monkeypatch):
 
 def test_refits_of_several_classes_share_one_hessian(spark, monkeypatch):
     _refits_of_many_rows(spark, monkeypatch, "t", 9, 81)
+
+
+def test_known_fits_are_not_fitted_again(spark, monkeypatch):
+    rows = spark.createDataFrame(_customers(600, 5)[0], SCHEMA)
+    fits, full = effects.fit_models(rows), []
+    monkeypatch.setattr(effects.models, "fit_logistic", lambda *a: full.append(a))
+    monkeypatch.setattr(effects.models, "fit_multinomial", lambda *a: full.append(a))
+    assert effects.bootstrap_dr(rows, replicates=2, fits=fits).count() == 2 * len(TREATMENT_LABELS)
+    assert not full
