@@ -111,3 +111,19 @@ def test_quality_of_held_out_documents(spark, documents, medium_dir):
     assert good.median() > 0.9 and bad.median() < 0.3 and scored["score"].between(0, 1).all()
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert quality.score_quality(empty, model).select(F.count_distinct("score")).first()[0] == 1
+
+
+def test_quality_network_learns_outside_the_driver(spark, documents, medium_dir, monkeypatch):
+    def here(*_):
+        raise AssertionError("the sample reached the driver")
+
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.toPandas", here)
+    model = quality.fit_quality_model(documents, spark.read.parquet(f"{medium_dir}/labels.parquet"))
+    assert model.vectors.shape == (2 * quality.TERMS, quality.DIMENSIONS)
+    assert len(model.centre) == 2 * quality.DIMENSIONS
+
+
+def test_quality_model_without_labels(spark, documents):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = quality.fit_quality_model(documents, labels)
+    assert quality.score_quality(documents.limit(5), model).where("score between 0 and 1").count() == 5
