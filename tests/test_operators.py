@@ -254,3 +254,18 @@ def test_narrowed_quantiles_are_exact(spark):
     assert len(got) == 15
     for (g, p), value in got.items():
         assert value == pytest.approx(np.quantile(values[g], p), rel=1e-12)
+
+
+def test_contact_funnel_counts_copies_once_without_sorting(spark):
+    events = spark.createDataFrame(
+        [(1, 7, "impression", "web", "discount", None), (2, 7, "impression", "web", "discount", None),
+         (3, 7, "purchase", "web", "discount", 10.0), (3, 7, "purchase", "web", "discount", 10.0), (4, 7, "purchase", "web", "discount", 10.0),
+         (5, 8, "impression", "web", "discount", 99.0), (6, 8, "purchase", "web", "discount", None), (7, None, "purchase", "web", "discount", 5.0),
+         (8, 8, "bounce", "phone", None, None), (9, 8, "click", None, None, 3.0)],
+        "event_id long, customer_id long, event_type string, channel string, offer string, order_value double").selectExpr(
+        "*", "'c' as campaign_code", "'u' as landing_url", "timestamp'2026-01-05' as event_ts", "timestamp'2026-01-05' as received_ts")
+    funnel = describe.contact_funnel(events)
+    got = {r["channel"]: (r["impressions"], r["opens"], r["clicks"], r["purchases"], r["revenue"]) for r in funnel.collect()}
+    assert got == {"Web": (2, 0, 0, 2, 20.0), None: (0, 0, 1, 0, None)}
+    # A sort would hold a task's events whole.
+    assert "Sort" not in funnel._jdf.queryExecution().executedPlan().toString()
