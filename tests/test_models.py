@@ -147,3 +147,21 @@ def test_all_segmenters_move_in_the_same_passes(spark, monkeypatch):
     assert nearest.min(axis=0).max() < 0.5
     labels = np.array([r[0] for r in rows.select(latent.nearest_centres("full", [found[3]])[0]).collect()])
     assert np.array_equal(labels, ((x[:, None] - found[3]) ** 2).sum(axis=2).argmin(axis=1))
+
+
+def test_boosted_trees_learn_from_weighted_bins(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr(
+        "id", "array(cast(id as double), cast(id % 2 as double), 1.0D) as x",
+        "cast(id >= 2000 as int) as y", "id % 10 = 0 as held")
+    seen = {}
+    fit = models.GBTClassifier.fit
+
+    def recorded(self, data, *args):
+        seen.update(data.agg(F.count(F.lit(1)).alias("rows"), F.sum("_weight").alias("weight")).first().asDict())
+        return fit(self, data, *args)
+
+    monkeypatch.setattr(models.GBTClassifier, "fit", recorded)
+    trees = models.fit_gbt(rows, "x", "y", "held", max_iter=3, max_bins=16)
+    assert seen["weight"] == 4000 and seen["rows"] <= 16 * 2 * 2 * 2
+    scores = {r["id"]: r["score"] for r in models.gbt_scores(trees, rows, "x", ["id"]).collect()}
+    assert len(scores) == 4000 and max(scores[i] for i in range(1700)) < 0.5 < min(scores[i] for i in range(2300, 4000))
