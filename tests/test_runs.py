@@ -117,3 +117,11 @@ def test_attributions_explain_the_model_of_the_run(spark, campaign_dir):
     for job in (segmentation.permutation_importance, segmentation.sampled_attribution):
         rows = job(spark, campaign_dir).collect()
         assert rows and Counter(r["segment"] for r in rows).most_common(1)[0][1] == 3
+
+
+def test_analysis_prepares_features_once(spark, campaign_dir, monkeypatch):
+    made, prepare = [], runs.model_jobs._features
+    monkeypatch.setattr(runs.model_jobs, "_features", lambda *where: made.append(where) or prepare(*where))
+    monkeypatch.setattr(runs, "_write_tables", lambda spark, out, tables: [(name, "parquet", out, 0, 0) for name in tables])
+    assert runs.campaign_analysis_run(spark, campaign_dir).count() == 23
+    assert len(made) == 1
